@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row bound under which a dictionary-like side (rates, chart of accounts, currency names,
+# report periods) is broadcast. Larger sides fall back to a shuffled join, so the plan stays
+# valid however the dictionary grows.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows, else unchanged.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap for large inputs.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
