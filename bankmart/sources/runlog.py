@@ -40,7 +40,7 @@ class RunLog:
         row = [(run.log_id, run.table_name[:50], run.start, end, status, int(run.rows), error,
                 _now())]
         df = self.store.spark.createDataFrame(row, ETL_LOG.schema)
-        self.store.append(self.table, df)
+        self.store.append(self.table, df, checked=False)
 
     @contextmanager
     def run(self, table_name: str, single_event: bool = False):

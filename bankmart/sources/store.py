@@ -75,10 +75,16 @@ class _Fs:
         self._fs(p).create(self._path(p), True).close()
 
 
+def as_values(v: object) -> tuple:
+    return tuple(v) if isinstance(v, (tuple, list)) else (v,)
+
+
+def _fmt(v: object) -> str:
+    return v.isoformat() if isinstance(v, dt.date) else str(v)
+
+
 def _slice_dir(cols: Sequence[str], values: Sequence[object]) -> str:
-    def fmt(v: object) -> str:
-        return v.isoformat() if isinstance(v, dt.date) else str(v)
-    return "/".join(f"{c}={fmt(v)}" for c, v in zip(cols, values))
+    return "/".join(f"{c}={_fmt(v)}" for c, v in zip(cols, values))
 
 
 class TableStore:
@@ -139,25 +145,56 @@ class TableStore:
         return df.select(*schema.fieldNames()) if schema is not None else df
 
     # --- checks -------------------------------------------------------------------------------
-    def check(self, name: str, df: DataFrame) -> None:
-        """Raises ``ConstraintViolation`` if ``df`` breaks the declared key or not-null rules."""
+    def stats(self, name: str, df: DataFrame, slice_cols: Sequence[str] = (),
+              wanted: set[tuple] | None = None) -> dict:
+        """One aggregate job over ``df``: row count, repeated and NULL keys, NULLs in not-null
+        columns and, for partitioned writes, the slices present and rows outside ``wanted``."""
         s = self.spec(name)
-        if s is None:
-            return
-        if s.key:
-            r = check_constraints(df, name, s.key).first()
-            if not r["ok"]:
-                raise ConstraintViolation(
-                    f"{name}: {r['n_duplicate_keys']} repeated keys, {r['n_null_key_rows']} "
-                    f"rows with a NULL key on {', '.join(s.key)}")
-        required = [c for c in s.not_null if c not in s.key]
-        if required:
-            bad = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in required]).first()
-            nulls = {c: bad[c] for c in required if bad[c]}
-            if nulls:
-                raise ConstraintViolation(f"{name}: NULL values in not-null columns {nulls}")
-
-    def _conform(self, name: str, df: DataFrame) -> DataFrame:
+        key = list(s.key) if s and s.key else []
+        required = [c for c in (s.not_null if s else ()) if c not in key]
+        groups = key or list(slice_cols) or [F.lit(1)]
+        key_ok = F.lit(True)
+        for k in key:
+            key_ok = key_ok & F.col(k).isNotNull()
+        slice_val = F.struct(*[F.col(c) for c in slice_cols]) if slice_cols else None
+        per_key = df.groupBy(*groups).agg(
+            F.count(F.lit(1)).alias("_n"), F.first(key_ok).alias("_key_ok"),
+            *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in required],
+            *([F.first(slice_val).alias("_slice")] if slice_cols else []))
+        aggs = [F.sum("_n").alias("n_rows"),
+                F.count_if(F.col("_key_ok") & (F.col("_n") > 1)).alias("n_duplicate_keys"),
+                F.sum(F.when(~F.col("_key_ok"), F.col("_n"))).alias("n_null_key_rows"),
+                *[F.sum(f"_null_{c}").alias(f"null_{c}") for c in required]]
+        if slice_cols:
+            keys_text = sorted("|".join(_fmt(x) for x in v) for v in (wanted or ()))
+            slice_text = F.concat_ws("|", *[F.col(f"_slice.{c}").cast("string")
+                                            for c in slice_cols])
+            in_wanted = slice_text.isin(keys_text)
+            aggs += [F.collect_set(F.when(in_wanted, F.col("_slice"))).alias("present"),
+                     F.count_if(~in_wanted).alias("n_stray")]
+        r = per_key.agg(*aggs).first().asDict(recursive=True)
+        r = {k: (0 if v is None and k != "present" else v) for k, v in r.items()}
+        if not key:
+            r["n_duplicate_keys"] = r["n_null_key_rows"] = 0
+        return r
+
+    def check(self, name: str, df: DataFrame) -> dict:
+        """Raises ``ConstraintViolation`` if ``df`` breaks the declared key or not-null rules;
+        returns the statistics of ``stats``."""
+        return self._verdict(name, self.stats(name, df))
+
+    def _verdict(self, name: str, r: dict) -> dict:
+        s = self.spec(name)
+        if r["n_duplicate_keys"] or r["n_null_key_rows"]:
+            raise ConstraintViolation(
+                f"{name}: {r['n_duplicate_keys']} repeated keys, {r['n_null_key_rows']} "
+                f"rows with a NULL key on {', '.join(s.key)}")
+        nulls = {k[5:]: v for k, v in r.items() if k.startswith("null_") and v}
+        if nulls:
+            raise ConstraintViolation(f"{name}: NULL values in not-null columns {nulls}")
+        return r
+
+    def _conform(self, name: str, df: DataFrame, rebalance: bool = True) -> DataFrame:
         s = self.spec(name)
         if s is None:
             return df
@@ -169,7 +206,12 @@ class TableStore:
             if n is not None:
                 c = F.substring(c, 1, n)
             cols.append(c.alias(f.name))
-        return df.select(*cols)
+        out = df.select(*cols)
+        if s.partition_by and rebalance:
+            # One writer per partition value where it fits; adaptive execution merges small
+            # partitions and splits a partition value too large for one task.
+            out = out.hint("rebalance", *s.partition_by)
+        return out
 
     # --- writes -------------------------------------------------------------------------------
     def _write_version(self, name: str, df: DataFrame) -> str:
@@ -187,6 +229,14 @@ class TableStore:
         df = reader.parquet(path)
         return df if schema is None else df.select(*schema.fieldNames())
 
+    def _stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Writes ``df`` conformed to the spec to a new staging folder, unpartitioned, and
+        returns it read back: later steps check and copy the written rows, not a
+        recomputation."""
+        stage = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        self._conform(name, df, rebalance=False).write.parquet(stage)
+        return self._read_path(name, stage)
+
     def replace(self, name: str, df: DataFrame) -> int:
         """Replaces the whole table: writes a new version, checks it, then commits it.
 
@@ -194,44 +244,48 @@ class TableStore:
         Returns the number of rows written.
         """
         path = self._write_version(name, self._conform(name, df))
-        staged = self._read_path(name, path)
-        self.check(name, staged)
-        n = staged.count()
+        r = self.check(name, self._read_path(name, path))
         self._fs.touch(f"{path}/{COMMIT_MARKER}")
-        return n
+        return int(r["n_rows"])
 
     def create(self, name: str, spec: TableSpec | None = None) -> None:
         """Creates an empty table if it does not exist (existing data is kept)."""
         if spec is not None:
             self.declare(spec, name)
         if not self.exists(name):
-            self.replace(name, self.spark.createDataFrame([], self.spec(name).schema))
+            path = self._write_version(name, self.spark.createDataFrame([], self.spec(name).schema))
+            self._fs.touch(f"{path}/{COMMIT_MARKER}")
 
     def clone_schema(self, source: str, target: str) -> None:
         """Makes ``target`` an empty table with the columns, key and partitioning of ``source``."""
         s = self.spec(source)
         self.declare(TableSpec(target, s.columns, s.key, s.not_null, dict(s.lengths),
                                s.partition_by), target)
-        self.replace(target, self.spark.createDataFrame([], s.schema))
+        path = self._write_version(target, self.spark.createDataFrame([], s.schema))
+        self._fs.touch(f"{path}/{COMMIT_MARKER}")
 
-    def append(self, name: str, df: DataFrame) -> int:
+    def append(self, name: str, df: DataFrame, checked: bool = True) -> int:
         """Appends rows by column name; columns the batch lacks are NULL. Existing rows are
-        never rewritten. Returns the number of rows appended."""
+        never rewritten. A checked append stages the batch and checks its not-null columns
+        first. Returns the number of rows appended (-1 when unchecked)."""
         if not self.exists(name):
             self.create(name)
-        conformed = self._conform(name, df)
         s = self.spec(name)
-        stage = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        conformed.write.parquet(stage)
-        staged = self._read_path(name, stage)
-        for c in (s.not_null if s else ()):
-            if staged.filter(F.col(c).isNull()).limit(1).count():
-                raise ConstraintViolation(f"{name}: NULL values in not-null column {c}")
-        w = staged.write.mode("append")
+        n = -1
+        if checked:
+            batch = self._stage(name, df)
+            s_nokey = TableSpec(name, s.columns, (), s.not_null) if s else None
+            r = self.stats(name, batch) if s_nokey is None else \
+                TableStore(self.spark, self.root, {name: s_nokey}).stats(name, batch)
+            self._verdict(name, r)
+            n = int(r["n_rows"])
+        else:
+            batch = self._conform(name, df)
+        w = batch.write.mode("append")
         if s is not None and s.partition_by:
             w = w.partitionBy(*s.partition_by)
         w.parquet(self.location(name))
-        return staged.count()
+        return n
 
     def replace_slices(self, name: str, df: DataFrame, slices: Iterable[Sequence[object]]) -> int:
         """Replaces whole partitions (slices) of a partitioned table; other slices are untouched.
@@ -242,25 +296,22 @@ class TableStore:
         """
         s = self.spec(name)
         cols = list(s.partition_by)
-        wanted = {tuple(v) if isinstance(v, (tuple, list)) else (v,) for v in slices}
+        wanted = {tuple(as_values(v)) for v in slices}
         if not self.exists(name):
             self.create(name)
-        stage = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        self._conform(name, df).write.partitionBy(*cols).parquet(stage)
-        staged = self._read_path(name, stage)
-        self.check(name, staged)
-        present = {tuple(r) for r in staged.select(*cols).distinct().collect()}
-        stray = present - wanted
-        if stray:
-            raise ConstraintViolation(f"{name}: rows outside the requested slices {sorted(stray)[:5]}")
+        staged = self._stage(name, df)
+        r = self._verdict(name, self.stats(name, staged, cols, wanted))
+        if r["n_stray"]:
+            raise ConstraintViolation(f"{name}: {r['n_stray']} keys outside the requested slices")
+        present = {tuple(x[c] for c in cols) for x in r["present"]}
         loc = self.location(name)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*cols).parquet(loc))
+        (staged.hint("rebalance", *cols).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(loc))
         data_cols = [f for f in s.schema.fields if f.name not in cols]
         empty = self.spark.createDataFrame([], StructType(data_cols))
         for values in sorted(wanted - present):
             empty.write.mode("overwrite").parquet(f"{loc}/{_slice_dir(cols, values)}")
-        return staged.count()
+        return int(r["n_rows"])
 
     def upsert(self, name: str, updates: DataFrame, keys: Sequence[str]) -> int:
         """Merges ``updates`` by ``keys``: new keys are inserted; for existing keys the columns
