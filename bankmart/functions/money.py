@@ -14,7 +14,11 @@ from pyspark.sql.types import DecimalType
 
 MONEY = DecimalType(23, 8)
 RATE = DecimalType(14, 8)
-ZERO = F.lit(0).cast(MONEY)
+
+
+def zero() -> Column:
+    """Money zero."""
+    return F.lit(0).cast(MONEY)
 
 
 def col_of(c: str | Column) -> Column:
@@ -39,4 +43,4 @@ def at_rate(amount: str | Column, rate: str | Column) -> Column:
 
 def money_sum(c: str | Column) -> Column:
     """Exact sum of money values, 0 when there is nothing to add."""
-    return F.coalesce(F.sum(to_money(c)), ZERO).cast(MONEY)
+    return F.coalesce(F.sum(to_money(c)), zero()).cast(MONEY)

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankmart.functions.money import MONEY, ZERO, at_rate, money_sum, to_money, to_rate
+from bankmart.functions.money import MONEY, at_rate, money_sum, to_money, to_rate, zero
 from bankmart.functions.periods import as_date, day_before, report_period
 from bankmart.operators.joins import bounded_broadcast
 from bankmart.operators.temporal import (
@@ -138,7 +138,7 @@ def merge_sides(credit: DataFrame, debit: DataFrame) -> DataFrame:
                      F.col("amount_rub").alias("debet_amount_rub"))
     j = c.join(d, ["on_date", "account_rk"], "full")
     return j.select("on_date", "account_rk",
-                    *[F.coalesce(F.col(x), ZERO).cast(MONEY).alias(x) for x in
+                    *[F.coalesce(F.col(x), zero()).cast(MONEY).alias(x) for x in
                       ("credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")])
 
 
@@ -213,9 +213,9 @@ def account_balance(accounts: DataFrame, turnover: DataFrame, seed: DataFrame,
          | (F.datediff("on_date", F.lag("on_date").over(w)) > 1)
          | (side_sign(F.lag("char_type").over(w), unknown_side) == 0)).alias("brk"),
         (sign * (F.col("debet_amount") - F.col("credit_amount"))
-         + F.when(starts_here & (sign != 0), F.col("seed")).otherwise(ZERO)).alias("d"),
+         + F.when(starts_here & (sign != 0), F.col("seed")).otherwise(zero())).alias("d"),
         (sign * (F.col("debet_amount_rub") - F.col("credit_amount_rub"))
-         + F.when(starts_here & (sign != 0), F.col("seed_rub")).otherwise(ZERO)).alias("d_rub"))
+         + F.when(starts_here & (sign != 0), F.col("seed_rub")).otherwise(zero())).alias("d_rub"))
     s2 = s1.select("*", F.sum("d").over(run).alias("cum"), F.sum("d_rub").over(run).alias("cum_rub"))
     s3 = s2.select(
         "*",
@@ -226,9 +226,9 @@ def account_balance(accounts: DataFrame, turnover: DataFrame, seed: DataFrame,
     zero_side = F.col("sign") == 0
     return s3.select(
         "on_date", "account_rk",
-        F.when(zero_side, ZERO).otherwise(F.col("cum") - F.col("base")).cast(MONEY)
+        F.when(zero_side, zero()).otherwise(F.col("cum") - F.col("base")).cast(MONEY)
         .alias("balance_out"),
-        F.when(zero_side, ZERO).otherwise(F.col("cum_rub") - F.col("base_rub")).cast(MONEY)
+        F.when(zero_side, zero()).otherwise(F.col("cum_rub") - F.col("base_rub")).cast(MONEY)
         .alias("balance_out_rub"))
 
 
@@ -324,9 +324,9 @@ def trial_balance(accounts: DataFrame, ledger: DataFrame, balances: DataFrame,
     is_rub = F.col("is_rub") == 1
     aggs = []
     for m in F101_MEASURES:
-        x = F.coalesce(F.col(m), ZERO)
-        aggs += [money_sum(F.when(is_rub, x).otherwise(ZERO)).alias(f"{m}_rub"),
-                 money_sum(F.when(is_rub, ZERO).otherwise(x)).alias(f"{m}_val"),
+        x = F.coalesce(F.col(m), zero())
+        aggs += [money_sum(F.when(is_rub, x).otherwise(zero())).alias(f"{m}_rub"),
+                 money_sum(F.when(is_rub, zero()).otherwise(x)).alias(f"{m}_val"),
                  money_sum(x).alias(f"{m}_total")]
     report = rows.groupBy("from_date", "to_date", "chapter", "ledger_account",
                           "characteristic").agg(*aggs)

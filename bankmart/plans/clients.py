@@ -77,3 +77,42 @@ def check_table_constraints(spark: SparkSession, folder: str) -> DataFrame:
 def overlapping_account_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of versions of one account whose validity ranges overlap."""
     return q.overlapping_versions(read_source(spark, folder, "md_account_d"))
+
+
+# --- reference SQL (DuckDB, tables as views under their names) ---------------------------------
+
+# Client keys occurring more than once.
+DUPLICATE_CLIENT_KEYS_SQL = """
+SELECT client_rk, effective_from_date, COUNT(*) AS n_rows FROM client
+WHERE client_rk IS NOT NULL AND effective_from_date IS NOT NULL
+GROUP BY 1, 2 HAVING COUNT(*) > 1"""
+
+# Client rows whose key repeats.
+DUPLICATE_CLIENT_ROWS_SQL = """
+SELECT * FROM client WHERE (client_rk, effective_from_date) IN (
+  SELECT (client_rk, effective_from_date) FROM client
+  WHERE client_rk IS NOT NULL AND effective_from_date IS NOT NULL
+  GROUP BY 1 HAVING COUNT(*) > 1)"""
+
+# One client row per key: latest end date, open end first, other columns ascending.
+DEDUP_CLIENT_VERSIONS_SQL = """
+SELECT client_rk, effective_from_date, effective_to_date, account_rk, department_rk, client_id,
+       counterparty_type_cd, black_list_flag, client_open_dttm
+FROM (SELECT *, ROW_NUMBER() OVER (
+        PARTITION BY client_rk, effective_from_date
+        ORDER BY effective_to_date DESC NULLS FIRST, account_rk ASC NULLS LAST,
+                 department_rk ASC NULLS LAST, client_id ASC NULLS LAST,
+                 counterparty_type_cd ASC NULLS LAST, black_list_flag ASC NULLS LAST,
+                 client_open_dttm ASC NULLS LAST) AS rn
+      FROM client) WHERE rn = 1"""
+
+# Overlapping version pairs of one account.
+OVERLAPPING_ACCOUNT_VERSIONS_SQL = """
+SELECT a.account_rk, a.data_actual_date AS first_start, b.data_actual_date AS second_start,
+       b.data_actual_date AS overlap_from,
+       LEAST(a.data_actual_end_date, b.data_actual_end_date) AS overlap_to,
+       CAST(date_diff('day', b.data_actual_date,
+                      LEAST(a.data_actual_end_date, b.data_actual_end_date)) + 1 AS INTEGER) AS n_days
+FROM md_account_d a JOIN md_account_d b ON a.account_rk = b.account_rk
+ AND a.data_actual_date < b.data_actual_date AND b.data_actual_date <= a.data_actual_end_date
+WHERE a.data_actual_date <= a.data_actual_end_date AND b.data_actual_date <= b.data_actual_end_date"""

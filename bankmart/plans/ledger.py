@@ -169,3 +169,101 @@ def reporting_account_variants(spark: SparkSession, folder: str, lo: str = "2018
     s = ledger_sources(spark, folder)
     v = ops.reporting_variants(s.accounts, s.ledger, lo, hi)
     return v.withColumn("n_variants", F.count(F.lit(1)).over(Window.partitionBy("account_rk")))
+
+
+# --- reference SQL (DuckDB, tables as views under their names) ---------------------------------
+
+ACCOUNT_DAY_RATE_SQL = """
+legs AS (
+  SELECT oper_date AS on_date, credit_account_rk AS account_rk,
+         CAST(credit_amount AS DECIMAL(23,8)) AS c, CAST(NULL AS DECIMAL(23,8)) AS d
+  FROM ft_posting_f WHERE oper_date BETWEEN DATE '{lo}' AND DATE '{hi}'
+  UNION ALL
+  SELECT oper_date, debet_account_rk, NULL, CAST(debet_amount AS DECIMAL(23,8))
+  FROM ft_posting_f WHERE oper_date BETWEEN DATE '{lo}' AND DATE '{hi}'
+),
+sums AS (
+  SELECT on_date, account_rk, CAST(COALESCE(SUM(c), 0) AS DECIMAL(23,8)) AS credit_amount,
+         CAST(COALESCE(SUM(d), 0) AS DECIMAL(23,8)) AS debet_amount
+  FROM legs GROUP BY on_date, account_rk
+),
+ver AS (
+  SELECT s.on_date, s.account_rk, arg_max(a.currency_rk, a.data_actual_date) AS currency_rk
+  FROM sums s JOIN md_account_d a ON a.account_rk = s.account_rk
+   AND s.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+  GROUP BY s.on_date, s.account_rk
+),
+rated AS (
+  SELECT s.*, COALESCE(CAST(r.reduced_cource AS DECIMAL(14,8)), CAST(1 AS DECIMAL(14,8))) AS rate
+  FROM sums s LEFT JOIN ver v ON v.on_date = s.on_date AND v.account_rk = s.account_rk
+  LEFT JOIN md_exchange_rate_d r ON r.currency_rk = v.currency_rk AND r.data_actual_date = s.on_date
+)"""
+
+# Daily turnover per account for 2018-01-01..2018-03-31, as account_turnover computes it.
+ACCOUNT_TURNOVER_SQL = "WITH " + ACCOUNT_DAY_RATE_SQL.format(lo=RANGE_START, hi=RANGE_END) + """
+SELECT on_date, account_rk, credit_amount,
+       CAST(ROUND(credit_amount * rate, 8) AS DECIMAL(23,8)) AS credit_amount_rub,
+       debet_amount, CAST(ROUND(debet_amount * rate, 8) AS DECIMAL(23,8)) AS debet_amount_rub
+FROM rated"""
+
+# Rouble turnover per account over January 2018, as period_turnover computes it.
+PERIOD_TURNOVER_SQL = "WITH " + ACCOUNT_DAY_RATE_SQL.format(lo="2018-01-01", hi="2018-01-31") + """
+SELECT account_rk,
+       CAST(SUM(CAST(ROUND(debet_amount * rate, 8) AS DECIMAL(23,8))) AS DECIMAL(23,8)) AS turn_deb_rub,
+       CAST(SUM(CAST(ROUND(credit_amount * rate, 8) AS DECIMAL(23,8))) AS DECIMAL(23,8)) AS turn_cre_rub
+FROM rated GROUP BY account_rk"""
+
+# Credit-side turnover per day and account, as side_turnover computes it.
+SIDE_TURNOVER_SQL = f"""
+WITH sums AS (
+  SELECT oper_date AS on_date, credit_account_rk AS account_rk,
+         CAST(SUM(CAST(credit_amount AS DECIMAL(23,8))) AS DECIMAL(23,8)) AS amount
+  FROM ft_posting_f WHERE oper_date BETWEEN DATE '{RANGE_START}' AND DATE '{RANGE_END}'
+  GROUP BY 1, 2
+), ver AS (
+  SELECT s.on_date, s.account_rk, arg_max(a.currency_rk, a.data_actual_date) AS currency_rk
+  FROM sums s JOIN md_account_d a ON a.account_rk = s.account_rk
+   AND s.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+  GROUP BY 1, 2
+)
+SELECT s.on_date, s.account_rk, s.amount,
+       CAST(ROUND(s.amount * COALESCE(CAST(r.reduced_cource AS DECIMAL(14,8)), 1), 8) AS DECIMAL(23,8)) AS amount_rub
+FROM sums s LEFT JOIN ver v ON v.on_date = s.on_date AND v.account_rk = s.account_rk
+LEFT JOIN md_exchange_rate_d r ON r.currency_rk = v.currency_rk AND r.data_actual_date = s.on_date"""
+
+# Account version valid on each posting leg's date, latest start winning.
+POSTING_ACCOUNT_VERSIONS_SQL = """
+WITH legs AS (
+  SELECT DISTINCT oper_date, account_rk FROM (
+    SELECT oper_date, credit_account_rk AS account_rk FROM ft_posting_f
+    UNION ALL SELECT oper_date, debet_account_rk FROM ft_posting_f)
+), m AS (
+  SELECT l.oper_date, l.account_rk, a.data_actual_date, a.char_type, a.currency_rk,
+         a.currency_code,
+         COUNT(a.data_actual_date) OVER (PARTITION BY l.oper_date, l.account_rk) AS n_valid,
+         ROW_NUMBER() OVER (PARTITION BY l.oper_date, l.account_rk
+                            ORDER BY a.data_actual_date DESC NULLS LAST) AS rn
+  FROM legs l LEFT JOIN md_account_d a ON a.account_rk = l.account_rk
+   AND l.oper_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+)
+SELECT oper_date, account_rk, data_actual_date, char_type, currency_rk, currency_code, n_valid
+FROM m WHERE rn = 1"""
+
+# Account versions valid on 2018-01-31.
+ACCOUNTS_VALID_ON_DAY_SQL = """
+SELECT * FROM md_account_d
+WHERE data_actual_date <= DATE '2018-01-31' AND data_actual_end_date >= DATE '2018-01-31'"""
+
+# Account versions overlapping February 2018.
+ACCOUNTS_VALID_IN_PERIOD_SQL = """
+SELECT * FROM md_account_d
+WHERE data_actual_date <= DATE '2018-02-28' AND data_actual_end_date >= DATE '2018-02-01'"""
+
+# Ledger account, rouble flag and chapter of every account version.
+CLASSIFY_ACCOUNTS_SQL = """
+SELECT a.account_rk, a.data_actual_date, substr(a.account_number, 1, 5) AS ledger_account,
+       a.char_type AS characteristic, a.currency_code,
+       CAST(CASE WHEN a.currency_code IN ('810', '643') THEN 1 ELSE 0 END AS INTEGER) AS is_rub,
+       l.chapter
+FROM md_account_d a LEFT JOIN md_ledger_account_s l
+  ON l.ledger_account = TRY_CAST(substr(a.account_number, 1, 5) AS INTEGER)"""

@@ -181,3 +181,75 @@ def repair_balance_mart(spark: SparkSession, folder: str, root: str | None = Non
     repair_balance_mart_in(store, log, read_source(spark, folder, "rd_account"),
                            read_source(spark, folder, "dict_currency"))
     return store.read(BALANCE_MART)
+
+
+# --- reference SQL (DuckDB, tables as views under their names) ---------------------------------
+
+_CHAIN_SQL = """
+WITH b AS (SELECT DISTINCT account_rk, effective_date, account_in_sum, account_out_sum
+           FROM account_balance),
+c AS (SELECT *, LAG(account_out_sum) OVER w AS prev_out_sum,
+             LEAD(account_in_sum) OVER w AS next_in_sum
+      FROM b WINDOW w AS (PARTITION BY account_rk ORDER BY effective_date))"""
+
+# Rows whose opening differs from the previous row's closing.
+BALANCE_BREAKS_SQL = _CHAIN_SQL + """
+SELECT account_rk, effective_date, account_in_sum, prev_out_sum,
+       CAST(account_in_sum - prev_out_sum AS DECIMAL(24,8)) AS difference
+FROM c WHERE account_in_sum <> prev_out_sum"""
+
+# Number of breaks and of accounts affected.
+BALANCE_BREAK_SUMMARY_SQL = _CHAIN_SQL + """
+SELECT COUNT(*) AS n_breaks, COUNT(DISTINCT account_rk) AS n_accounts
+FROM c WHERE account_in_sum <> prev_out_sum"""
+
+# Openings corrected to the previous closing.
+OPENING_CORRECTIONS_SQL = _CHAIN_SQL + """
+SELECT account_rk, effective_date, account_in_sum AS original_in_sum,
+       prev_out_sum AS corrected_in_sum, account_out_sum
+FROM c WHERE account_in_sum <> prev_out_sum"""
+
+# First 20 opening corrections in account and date order.
+TOP_OPENING_CORRECTIONS_SQL = OPENING_CORRECTIONS_SQL + """
+ORDER BY account_rk, effective_date LIMIT 20"""
+
+# Closings corrected to the next opening.
+CLOSING_CORRECTIONS_SQL = _CHAIN_SQL + """
+SELECT account_rk, effective_date, account_in_sum, account_out_sum AS original_out_sum,
+       next_in_sum AS corrected_out_sum
+FROM c WHERE account_out_sum <> next_in_sum"""
+
+# The balance table with broken openings replaced.
+REPAIR_OPENINGS_SQL = _CHAIN_SQL + """
+SELECT account_rk, effective_date,
+       CASE WHEN account_in_sum <> prev_out_sum THEN prev_out_sum ELSE account_in_sum END
+         AS account_in_sum,
+       account_out_sum
+FROM c"""
+
+# Currency name per loan-side account, '-1' without one.
+BALANCE_CURRENCY_NAMES_SQL = """
+SELECT a.account_rk, a.currency_cd, a.department_rk, COALESCE(d.currency_name, '-1') AS currency_name
+FROM rd_account a LEFT JOIN dict_currency d ON d.currency_cd = a.currency_cd"""
+
+# Repaired balances with department and currency name.
+BALANCE_TURNOVER_MART_SQL = _CHAIN_SQL + """,
+r AS (SELECT account_rk, effective_date,
+             CASE WHEN account_in_sum <> prev_out_sum THEN prev_out_sum ELSE account_in_sum END
+               AS account_in_sum, account_out_sum FROM c)
+SELECT a.account_rk, COALESCE(d.currency_name, '-1') AS currency_name, a.department_rk,
+       r.effective_date, r.account_in_sum, r.account_out_sum
+FROM rd_account a LEFT JOIN dict_currency d ON d.currency_cd = a.currency_cd
+JOIN r ON r.account_rk = a.account_rk"""
+
+# Effective-from coverage of each loan-mart source.
+SOURCE_DATE_COVERAGE_SQL = """
+SELECT 'deal_info' AS table_name, MIN(effective_from_date) AS min_date,
+       MAX(effective_from_date) AS max_date, COUNT(DISTINCT effective_from_date) AS unique_dates
+FROM deal_info
+UNION ALL
+SELECT 'loan_holiday', MIN(effective_from_date), MAX(effective_from_date),
+       COUNT(DISTINCT effective_from_date) FROM loan_holiday
+UNION ALL
+SELECT 'product', MIN(effective_from_date), MAX(effective_from_date),
+       COUNT(DISTINCT effective_from_date) FROM product"""
