@@ -152,24 +152,30 @@ def source_coverage(tables: dict[str, DataFrame], date_col: str = "effective_fro
 def compare_counts(a: DataFrame, b: DataFrame, a_name: str = "original_rows",
                    b_name: str = "copy_rows") -> DataFrame:
     """Row counts of two tables, whether they agree and their absolute difference."""
-    ca = a.agg(F.count(F.lit(1)).alias(a_name))
-    cb = b.agg(F.count(F.lit(1)).alias(b_name))
-    return ca.crossJoin(cb).select(
+    tagged = (a.select(F.lit(1).alias("_a"), F.lit(0).alias("_b"))
+              .unionByName(b.select(F.lit(0).alias("_a"), F.lit(1).alias("_b"))))
+    both = tagged.agg(F.coalesce(F.sum("_a"), F.lit(0)).cast("bigint").alias(a_name),
+                      F.coalesce(F.sum("_b"), F.lit(0)).cast("bigint").alias(b_name))
+    return both.select(
         a_name, b_name, (F.col(a_name) == F.col(b_name)).alias("equal"),
         F.abs(F.col(a_name) - F.col(b_name)).alias("difference"))
 
 
 def check_constraints(df: DataFrame, table_name: str, key: Sequence[str]) -> DataFrame:
     """Key and not-null report of one table: row count, repeated keys, rows beyond the first
-    of each repeated key, rows with a NULL key column, and ``ok``."""
-    counts = df.filter(_key_not_null(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    dup = counts.filter(F.col("_n") > 1).agg(
-        F.count(F.lit(1)).alias("n_duplicate_keys"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("n_duplicate_rows"))
-    null_key = ~_key_not_null(key)
-    base = df.agg(F.count(F.lit(1)).alias("n_rows"),
-                  F.count_if(null_key).alias("n_null_key_rows"))
-    return base.crossJoin(dup).select(
+    of each repeated key, rows with a NULL key column, and ``ok``. One grouping by key, then
+    one aggregate over the per-key counts."""
+    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"),
+                                   F.first(_key_not_null(key)).alias("_ok"))
+    dup = F.col("_ok") & (F.col("_n") > 1)
+    r = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.count_if(dup).alias("n_duplicate_keys"),
+        F.coalesce(F.sum(F.when(dup, F.col("_n") - 1)), F.lit(0)).cast("bigint")
+        .alias("n_duplicate_rows"),
+        F.coalesce(F.sum(F.when(~F.col("_ok"), F.col("_n"))), F.lit(0)).cast("bigint")
+        .alias("n_null_key_rows"))
+    return r.select(
         F.lit(table_name).alias("table_name"), "n_rows", "n_duplicate_keys", "n_duplicate_rows",
         "n_null_key_rows",
         ((F.col("n_duplicate_keys") == 0) & (F.col("n_duplicate_rows") == 0)
@@ -209,15 +215,36 @@ def overlapping_versions(versions: DataFrame, key: str = "account_rk",
                          ) -> DataFrame:
     """Pairs of versions of one key with different starts whose inclusive ranges intersect.
 
-    A self equi-join on the key; each key has few versions, so the pairs stay local to it.
+    Versions of a key are ranked by start. A later version overlaps an earlier one exactly when
+    it starts no later than the earlier one ends, so the partners of version ``r`` are the ranks
+    ``r+1 .. m`` where ``m`` counts the versions starting on or before its end. ``m`` comes from
+    one running count over starts and end probes per key; the pairs are then generated from the
+    rank range and fetched by an equi-join on ``(key, rank)``. Only overlapping pairs are ever
+    produced, however many versions a key has.
     """
-    v = versions.filter(F.col(start) <= F.col(end)).select(key, start, end)
-    a = v.select(F.col(key), F.col(start).alias("first_start"), F.col(end).alias("_e1"))
-    b = v.select(F.col(key).alias("_k2"), F.col(start).alias("second_start"),
-                 F.col(end).alias("_e2"))
-    j = a.join(b, (F.col(key) == F.col("_k2")) & (F.col("first_start") < F.col("second_start"))
-               & (F.col("second_start") <= F.col("_e1")))
+    v = versions.filter(F.col(start) <= F.col(end)).select(key, start, end).distinct()
+    ranked = v.withColumn("_r", F.row_number().over(
+        Window.partitionBy(key).orderBy(start, end)))
+    # Starts sort before end probes on the same day, so the running count includes them.
+    events = (ranked.select(key, F.col(start).alias("_d"), F.lit(0).alias("_kind"),
+                            F.lit(None).cast("long").alias("_probe"))
+              .unionByName(ranked.select(key, F.col(end).alias("_d"), F.lit(1).alias("_kind"),
+                                         F.col("_r").cast("long").alias("_probe"))))
+    w = (Window.partitionBy(key).orderBy("_d", "_kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    reach = (events.select(F.col(key).alias("_kr"), "_probe",
+                           F.sum(1 - F.col("_kind")).over(w).alias("_m"))
+             .filter(F.col("_probe").isNotNull()))
+    first = (ranked.join(reach, (F.col(key) == F.col("_kr")) & (F.col("_r") == F.col("_probe")))
+             .select(key, F.col(start).alias("first_start"), F.col(end).alias("_e1"), "_r", "_m")
+             .filter(F.col("_m") > F.col("_r"))
+             .select(key, "first_start", "_e1",
+                     F.explode(F.sequence(F.col("_r") + 1, F.col("_m").cast("int"))).alias("_r2")))
+    second = ranked.select(F.col(key).alias("_k2"), F.col("_r").alias("_r2b"),
+                           F.col(start).alias("second_start"), F.col(end).alias("_e2"))
+    j = first.join(second, (F.col(key) == F.col("_k2")) & (F.col("_r2") == F.col("_r2b")))
     lo = F.col("second_start")
     hi = F.least(F.col("_e1"), F.col("_e2"))
-    return j.select(key, "first_start", "second_start", lo.alias("overlap_from"),
-                    hi.alias("overlap_to"), (F.date_diff(hi, lo) + 1).cast("int").alias("n_days"))
+    return j.filter(F.col("first_start") < F.col("second_start")).select(
+        key, "first_start", "second_start", lo.alias("overlap_from"), hi.alias("overlap_to"),
+        (F.date_diff(hi, lo) + 1).cast("int").alias("n_days"))

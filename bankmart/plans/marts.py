@@ -117,7 +117,13 @@ def balance_profile(balances: DataFrame, start: str | dt.date, end: str | dt.dat
                           F.max("on_date").alias("last_date"),
                           F.count_distinct("on_date").alias("n_dates"),
                           F.count_distinct("account_rk").alias("n_accounts"))
-    return totals.crossJoin(per_day)
+    # Both parts are single rows; stacking them and taking the maximum joins them into one.
+    cols = totals.columns + per_day.columns
+    stacked = totals.select(*totals.columns, *[F.lit(None).cast("bigint").alias(c)
+                                               for c in per_day.columns]).unionByName(
+        per_day.select(*[F.lit(None).cast(totals.schema[c].dataType).alias(c)
+                         for c in totals.columns], *per_day.columns))
+    return stacked.agg(*[F.max(c).alias(c) for c in cols])
 
 
 def balance_mart_profile(spark: SparkSession, folder: str, root: str | None = None

@@ -45,7 +45,7 @@ class TableSpec:
 
 
 def _cols(text: str) -> tuple[tuple[str, str], ...]:
-    return tuple(tuple(part.split()) for part in text.split(","))  # type: ignore[misc]
+    return tuple((name, kind) for name, kind in (part.split() for part in text.split(",")))
 
 
 FT_BALANCE_F = TableSpec(
