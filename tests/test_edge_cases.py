@@ -129,3 +129,14 @@ def test_diff_is_null_safe(spark):
     b = spark.createDataFrame([(1, Decimal(5)), (2, None), (4, Decimal(1))], "k long, v decimal(23,8)")
     got = sorted((r.k, r.in_original, r.in_modified) for r in q.diff_tables(a, b, ["k"], {"v": "v"}).collect())
     assert got == [(1, True, True), (3, True, False), (4, False, True)]
+
+
+def test_csv_quotes_round_trip(spark, tmp_path):
+    from bankmart.sources import csv_files as csv
+    # Made-up report rows with a separator and a quote inside a text field.
+    df = spark.createDataFrame([("a;b", 'say "hi"', Decimal("0E-8")), (None, "x", Decimal("123456789012345.12345678"))],
+                               "chapter string, ledger_account string, total decimal(23,8)")
+    path = str(tmp_path / "r.csv")
+    csv.export_csv(df, path, ["ledger_account"], ";")
+    back = csv.import_report_csv(spark, path)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
