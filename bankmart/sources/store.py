@@ -348,3 +348,10 @@ class TableStore:
         n_changed = merged.filter("_changed").count()
         self.replace(name, merged.drop("_changed"))
         return n_changed
+
+
+def create_tables(store: TableStore, specs: Iterable[TableSpec]) -> None:
+    """Creates each table of ``specs`` that does not exist yet; existing data is kept, so a
+    rerun never resets a table (a reset is an explicit ``replace`` with an empty frame)."""
+    for spec in specs:
+        store.create(spec.name, spec)
