@@ -90,7 +90,11 @@ def trial_balances(spark: SparkSession, folder: str, report_dates: Sequence[str]
     """Form 101 for several report dates from marts computed in memory from ``start``."""
     s = ledger_sources(spark, folder)
     end = max(report_period(r)[1] for r in report_dates)
-    seed, daily, turnover = balances_with_seed(s, start, end)
+    seed = ops.opening_balance(s.balances, s.rates, day_before(start))
+    # The turnovers feed both the balance recurrence and the period sums. They are written
+    # once to the checkpoint folder, so the postings, the largest table, are scanned once.
+    turnover = ops.account_turnover(s.postings, s.accounts, s.rates, start, end).checkpoint()
+    daily = ops.account_balance(s.accounts, turnover, seed, start, end)
     balances = seed.unionByName(daily)
     return ops.trial_balance(s.accounts, s.ledger, balances, turnover, report_dates,
                              variant_columns, mirror)
