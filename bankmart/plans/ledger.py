@@ -84,6 +84,15 @@ def account_balance_unknown_passive(spark: SparkSession, folder: str) -> DataFra
     return account_balance_daily(spark, folder, unknown_side="passive")
 
 
+def staged(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` written once to a new folder under the session's checkpoint folder and read back."""
+    import uuid
+    from bankmart.sources.store import checkpoint_root
+    path = f"{checkpoint_root(spark)}/staged-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def trial_balances(spark: SparkSession, folder: str, report_dates: Sequence[str],
                    start: str = RANGE_START, variant_columns=ops.ACCOUNT_VARIANT_COLUMNS,
                    mirror: bool = True) -> DataFrame:
@@ -92,8 +101,8 @@ def trial_balances(spark: SparkSession, folder: str, report_dates: Sequence[str]
     end = max(report_period(r)[1] for r in report_dates)
     seed = ops.opening_balance(s.balances, s.rates, day_before(start))
     # The turnovers feed both the balance recurrence and the period sums. They are written
-    # once to the checkpoint folder, so the postings, the largest table, are scanned once.
-    turnover = ops.account_turnover(s.postings, s.accounts, s.rates, start, end).checkpoint()
+    # once to the shared checkpoint folder, so the postings, the largest table, are scanned once.
+    turnover = staged(spark, ops.account_turnover(s.postings, s.accounts, s.rates, start, end))
     daily = ops.account_balance(s.accounts, turnover, seed, start, end)
     balances = seed.unionByName(daily)
     return ops.trial_balance(s.accounts, s.ledger, balances, turnover, report_dates,
