@@ -35,13 +35,10 @@ class ConstraintViolation(ValueError):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; it must be set (``spark.checkpoint.dir``)."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    return d.rstrip("/")
+    """The folder that all executors share: ``spark.checkpoint.dir`` or, if unset, the warehouse."""
+    context = spark.sparkContext
+    return (context.getCheckpointDir() or context.getConf().get("spark.checkpoint.dir", None)
+            or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
 def default_root(spark: SparkSession, label: str = "warehouse") -> str:
