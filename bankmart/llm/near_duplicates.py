@@ -125,7 +125,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns one row per row of
     ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest doc_id reachable by
-    links, its own included) and ``kept`` (whether that is its own).
+    links, its own included), ``kept`` (whether that is its own) and ``text_key``, the text's md5.
 
     Texts that are null or have no words get 0 shingles and no links. Rows that repeat a doc_id
     are judged by their own texts, and each is kept if its doc_id is the smallest of its group.
@@ -189,7 +189,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     return found.join(named, "id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-        (alone | F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("kept"))
+        (alone | F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("kept"), "text_key")
 
 
 def _parts(classes: DataFrame, links: DataFrame) -> DataFrame:

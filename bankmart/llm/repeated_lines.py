@@ -16,13 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankmart.llm.source_mix import word_count
+from bankmart.llm.documents import DOC, document_key, word_count
 from bankmart.llm.staging import staged
 
-#: Names a document: rows that are equal in doc_id and text are one document.
-DOC = ["doc", "text_key"]
-_KEYS = (F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), F.xxhash64("text"))
-
 
 def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """Lines that occur more than once, where ``min_words`` or more of their words are in a row.
@@ -34,7 +30,7 @@ def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
         F.transform(F.split("text", "\n"), lambda x, k: F.struct(
             k.alias("line_no"), F.unhex(F.md5(x)).alias("line"), word_count(x).alias("words"))),
         lambda x: x["words"] > 0)
-    lines = (docs.select(*(k.alias(c) for k, c in zip(_KEYS, DOC)), F.posexplode(lines).alias("at", "x"))
+    lines = (docs.select(*document_key(), F.posexplode(lines).alias("at", "x"))
              .select(*DOC, "at", "x.*"))
     again = lines.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line")
     in_doc, island = Window.partitionBy(*DOC).orderBy("at"), Window.partitionBy(*DOC, "island")
@@ -115,7 +111,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     removed = (later.select(*DOC, F.explode(F.sequence("from_line", "to_line")).alias("line_no"))
                .groupBy(*DOC).agg(F.array_sort(F.collect_set("line_no")).alias("removed")))
 
-    rows = docs.select(F.struct("*").alias("doc_row"), *(k.alias(c) for k, c in zip(_KEYS, DOC)))
+    rows = docs.select(F.struct("*").alias("doc_row"), *document_key())
     lines_left = lambda all_lines: F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "removed"), lambda k: all_lines[k])
     return rows.join(removed, DOC, "left").select(

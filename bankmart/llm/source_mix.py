@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 #: Documents of one size class of a source are summed in this many lots, so that no task has to
 #: order a whole source.
@@ -22,11 +21,6 @@ LOTS = 1024
 UNIT = 1_000_000
 
 
-def word_count(text: Column) -> Column:
-    """Number of words of a text; 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
-
-
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float = 1.5,
                    most_copies: int = 2) -> DataFrame:
     """Words to take from each source: adds ``target`` to a table ``(source, source_size)``.

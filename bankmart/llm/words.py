@@ -35,24 +35,32 @@ def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(ups, dtype=np.uint64), np.cumprod(downs, dtype=np.uint64)
 
 
-def word_bounds(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Byte offsets at which the words of a text start and end."""
-    inside = np.zeros(len(raw) + 2, bool)
-    inside[1:-1] = ~_SEPARATOR[raw]
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    return edges[::2], edges[1::2]
-
+def located_words(text: str | None, separator: np.ndarray = _SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words' hashes, in text order, and the characters at which they start and end.
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One hash per word, in text order; equal words have equal hashes."""
+    ``separator`` marks the ASCII bytes that part words. Equal words have equal hashes.
+    """
     raw = np.frombuffer((text or "").encode(), np.uint8)
-    starts, ends = word_bounds(raw)
+    inside = np.zeros(len(raw) + 2, bool)
+    inside[1:-1] = ~separator[raw]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
     if not len(starts):
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), starts, ends
     ups, downs = _powers(max(17, int(len(raw)).bit_length()))
     sums = np.zeros(len(raw) + 1, np.uint64)
     np.cumsum(_CODES[raw] * ups[:len(raw)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * downs[starts])
+    hashes = mixed((sums[ends] - sums[starts]) * downs[starts])
+    if len(raw) == len(text):
+        return hashes, starts, ends
+    letters = np.zeros(len(raw) + 1, np.int64)
+    np.cumsum((raw & 0xC0) != 0x80, out=letters[1:])
+    return hashes, letters[starts], letters[ends]
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """One hash per word, in text order."""
+    return located_words(text)[0]
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
