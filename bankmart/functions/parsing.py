@@ -19,14 +19,13 @@ def _c(c: str | Column) -> Column:
 
 
 def blank_to_null(c: str | Column) -> Column:
-    """Trimmed text, or NULL when nothing is left."""
-    t = F.trim(_c(c))
-    return F.when(t != "", t)
+    """The text as it is, or NULL if it is blank."""
+    return F.when(F.trim(_c(c)) != "", _c(c))
 
 
 def parse_date_text(c: str | Column) -> Column:
     """First layout of ``DATE_FORMATS`` that parses the trimmed value; NULL if none does."""
-    t = blank_to_null(c)
+    t = F.trim(blank_to_null(c))
     return F.coalesce(*[F.try_to_date(t, fmt) for fmt in DATE_FORMATS])
 
 
@@ -38,8 +37,13 @@ def number_text(c: str | Column) -> Column:
 
 
 def parse_number(c: str | Column, type_name: str) -> Column:
-    """``number_text`` cast to ``type_name``; NULL where it is not such a number."""
-    return number_text(c).try_cast(type_name)
+    """``number_text`` cast to ``type_name``; NULL where it is not such a number.
+
+    Only an optional sign and digits with at most one point make a number. A cast alone would
+    also take type suffixes and words such as ``12d`` or ``NaN``.
+    """
+    t = number_text(c)
+    return F.when(t.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"), t).try_cast(type_name)
 
 
 def is_bad_number(c: str | Column, type_name: str) -> Column:

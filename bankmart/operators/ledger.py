@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.money import MONEY, at_rate, money_sum, to_money, to_rate, zero
 from bankmart.functions.periods import as_date, day_before, report_period
-from bankmart.operators.joins import bounded_broadcast
 from bankmart.operators.temporal import (
     date_slice, point_in_time_lookup, valid_during, version_days,
 )
@@ -46,9 +45,9 @@ def side_sign(char_type: Column, unknown_side: str = "zero") -> Column:
 
 def rate_table(rates: DataFrame) -> DataFrame:
     """Rates keyed by currency and exact day, ready for a broadcast equi-join."""
-    return bounded_broadcast(rates.select(
+    return rates.select(
         F.col("currency_rk").alias("_rate_cur"), F.col("data_actual_date").alias("_rate_day"),
-        F.col("reduced_cource").alias("_rate")))
+        F.col("reduced_cource").alias("_rate"))
 
 
 def convert_currency(df: DataFrame, rates: DataFrame, currency: str, day: str,
@@ -213,10 +212,12 @@ def account_balance(accounts: DataFrame, turnover: DataFrame, seed: DataFrame,
          | (F.datediff("on_date", F.lag("on_date").over(w)) > 1)
          | (side_sign(F.lag("char_type").over(w), unknown_side) == 0)).alias("brk"),
         (sign * (F.col("debet_amount") - F.col("credit_amount"))
-         + F.when(starts_here & (sign != 0), F.col("seed")).otherwise(zero())).alias("d"),
+         + F.when(starts_here & (sign != 0), F.col("seed")).otherwise(zero())).cast(MONEY).alias("d"),
         (sign * (F.col("debet_amount_rub") - F.col("credit_amount_rub"))
-         + F.when(starts_here & (sign != 0), F.col("seed_rub")).otherwise(zero())).alias("d_rub"))
-    s2 = s1.select("*", F.sum("d").over(run).alias("cum"), F.sum("d_rub").over(run).alias("cum_rub"))
+         + F.when(starts_here & (sign != 0), F.col("seed_rub")).otherwise(zero())).cast(MONEY).alias("d_rub"))
+    # Spark widens sums to 38 digits and would drop decimals when two of them are subtracted.
+    s2 = s1.select("*", F.sum("d").over(run).cast(MONEY).alias("cum"),
+                   F.sum("d_rub").over(run).cast(MONEY).alias("cum_rub"))
     s3 = s2.select(
         "*",
         F.last(F.when(F.col("brk"), F.col("cum") - F.col("d")), ignorenulls=True)
@@ -247,8 +248,8 @@ def classify_accounts(accounts: DataFrame) -> DataFrame:
 def attach_chapter(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
     """Left join to every chart row whose ``ledger_account`` equals the account's 5-digit prefix
     read as an integer; ledger dates are ignored. No match leaves ``chapter`` NULL."""
-    chart = bounded_broadcast(ledger.select(F.col("ledger_account").alias("_ledger_int"),
-                                            "chapter"))
+    chart = ledger.select(F.col("ledger_account").alias("_ledger_int"),
+                                            "chapter")
     return accounts.join(chart, F.col("ledger_account").try_cast("int") == F.col("_ledger_int"),
                          "left").drop("_ledger_int")
 

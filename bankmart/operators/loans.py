@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bankmart.operators.joins import bounded_broadcast
 from bankmart.operators.quality import repair_openings
 
 MISSING_NAME = "-1"  # currency name given to accounts without a dictionary entry
@@ -19,7 +18,7 @@ def lookup_with_default(df: DataFrame, dictionary: DataFrame, key: str, name: st
                         default: str = MISSING_NAME) -> DataFrame:
     """Left join to a dictionary on exact ``key``, dates ignored, so a code with two versions
     gives two rows. A missing code, a NULL code or a NULL name gives ``default``."""
-    d = bounded_broadcast(dictionary.select(F.col(key).alias("_dk"), F.col(name).alias("_dn")))
+    d = dictionary.select(F.col(key).alias("_dk"), F.col(name).alias("_dn"))
     j = df.join(d, F.col(key) == F.col("_dk"), "left")
     return j.select(*df.columns, F.coalesce(F.col("_dn"), F.lit(default)).alias(name))
 

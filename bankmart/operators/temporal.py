@@ -94,5 +94,5 @@ def join_versions(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFra
 def missing_dates(spine: DataFrame, facts: DataFrame, col: str, day: str = "day"
                   ) -> DataFrame:
     """Days of ``spine`` on which ``facts`` has no ``col``; NULL dates are ignored."""
-    present = facts.select(F.col(col).alias(day)).filter(F.col(day).isNotNull())
+    present = facts.select(F.col(col).alias(day)).filter(F.col(day).isNotNull()).distinct()
     return spine.join(present, day, "left_anti")

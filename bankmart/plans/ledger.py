@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankmart.functions.money import MONEY
 from bankmart.functions.periods import as_date, day_before, report_period
 from bankmart.operators import ledger as ops
 from bankmart.operators.cleaning import dedup_keep_last, parse_balance_extract
@@ -280,3 +281,23 @@ SELECT a.account_rk, a.data_actual_date, substr(a.account_number, 1, 5) AS ledge
        l.chapter
 FROM md_account_d a LEFT JOIN md_ledger_account_s l
   ON l.ledger_account = TRY_CAST(substr(a.account_number, 1, 5) AS INTEGER)"""
+
+
+def trial_balance_mid_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Form 101 for report date 2018-03-15: six weeks, from the start of February."""
+    return trial_balances(spark, folder, ["2018-03-15"], mirror=False)
+
+
+def trial_balance_control(spark: SparkSession, folder: str) -> DataFrame:
+    """Three months of Form 101 with the closing balance that opening and turnovers lead to.
+
+    Accounts of an unknown side carry no balance, so 0 is expected of them.
+    """
+    turned = F.col("turn_deb_total") - F.col("turn_cre_total")
+    expected = (F.when(F.col("characteristic") == ops.ACTIVE, F.col("balance_in_total") + turned)
+                .when(F.col("characteristic") == ops.PASSIVE, F.col("balance_in_total") - turned)
+                .otherwise(F.lit(0)).cast(MONEY))
+    return trial_balance_quarter(spark, folder).select(
+        "from_date", "to_date", "chapter", "ledger_account", "characteristic", "balance_in_total",
+        "turn_deb_total", "turn_cre_total", "balance_out_total", expected.alias("expected_out_total"),
+        (F.col("balance_out_total") - expected).cast(MONEY).alias("difference"))

@@ -78,17 +78,18 @@ def load_table(store: TableStore, log: RunLog, spec: S.TableSpec, extract: DataF
     return store.read(spec.name)
 
 
-def _validate_balances(df: DataFrame) -> None:
-    bad = balance_extract_failures(row_numbers(df)).limit(5).collect()
-    if bad:
-        shown = "; ".join(f"row {r.row_no} {r.reason} {r.column_name}={r.raw_value!r}" for r in bad)
-        raise LoadError(f"ft_balance_f: unparseable values: {shown}")
+def _validate_balances(store: TableStore, df: DataFrame) -> None:
+    """Stores the values that can't be read as table ``ft_balance_f_failures`` and stops the load."""
+    bad = balance_extract_failures(row_numbers(df))
+    if not bad.isEmpty():
+        n = store.replace("ft_balance_f_failures", bad)
+        raise LoadError(f"ft_balance_f: {n} unparseable values, listed in ft_balance_f_failures")
 
 
 def load_opening_balances_into(store: TableStore, log: RunLog, extract: DataFrame) -> DataFrame:
     """Opening balances: text parsed per value, validated, keyed by (day, account), upserted."""
     return load_table(store, log, S.FT_BALANCE_F, extract, "upsert",
-                      validate=_validate_balances, prepare=parse_balance_extract)
+                      validate=lambda df: _validate_balances(store, df), prepare=parse_balance_extract)
 
 
 def load_postings_into(store: TableStore, log: RunLog, extract: DataFrame) -> DataFrame:
@@ -216,3 +217,15 @@ def validate_balance_extract(spark: SparkSession, folder: str, root: str | None
     with log.run("ft_balance_f_quarantine") as run:
         run.rows = store.replace("ft_balance_f_quarantine", balance_extract_failures(raw))
     return store.read("ft_balance_f_quarantine")
+
+
+def load_failure_keeps_table(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The opening-balance table after the extract and its redelivery. A load with a value that
+    can't be read is logged as failed and leaves the table as it was."""
+    store, log = new_store(spark, root)
+    load_opening_balances_into(store, log, read_positioned(spark, folder, "ft_balance_f"))
+    try:
+        load_opening_balances_into(store, log, read_positioned(spark, folder, "ft_balance_redelivery"))
+    except LoadError:
+        pass  # the run log has it
+    return store.read(S.FT_BALANCE_F.name)

@@ -68,6 +68,8 @@ def write_balances(store: TableStore, log: RunLog, s: LedgerSources, start: str
             slices = [prev] + slices
         else:
             seed = date_slice(store.read(BALANCE), "on_date", prev)
+            if seed.isEmpty():
+                raise ValueError(f"no stored balances of {prev} to start from; backfill that day first")
         turnover = date_slice(store.read(TURNOVER), "on_date", start, end)
         daily = ops.account_balance(s.accounts, turnover, seed.select(
             "account_rk", "balance_out", "balance_out_rub"), start, end, unknown_side)

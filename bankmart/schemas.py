@@ -184,10 +184,10 @@ ACCOUNT_BALANCE_TURNOVER = TableSpec(
 
 ETL_LOG = TableSpec(
     "etl_log",
-    _cols("log_id string, table_name string, start_time timestamp, end_time timestamp, "
-          "status string, rows_processed long, error_message string, event_time timestamp"),
+    _cols("log_id string, table_name string, start_time timestamp_ntz, end_time timestamp_ntz, "
+          "status string, rows_processed long, error_message string, event_time timestamp_ntz"),
     key=("log_id",), not_null=("log_id", "table_name", "start_time"),
-    lengths={"table_name": 50, "status": 20})
+    lengths={"status": 20})
 
 SOURCE_SPECS = {s.name: s for s in (
     FT_BALANCE_F, FT_POSTING_F, MD_ACCOUNT_D, MD_EXCHANGE_RATE_D, MD_CURRENCY_D,

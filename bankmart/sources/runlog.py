@@ -37,7 +37,7 @@ class RunLog:
         store.declare(ETL_LOG, table)
 
     def _event(self, run: Run, status: str, end: dt.datetime | None, error: str | None) -> None:
-        row = [(run.log_id, run.table_name[:50], run.start, end, status, int(run.rows), error,
+        row = [(run.log_id, run.table_name, run.start, end, status, int(run.rows), error,
                 _now())]
         df = self.store.spark.createDataFrame(row, ETL_LOG.schema)
         self.store.append(self.table, df, checked=False)
@@ -53,7 +53,7 @@ class RunLog:
         try:
             yield r
         except Exception as e:
-            self._event(r, FAILED, _now(), str(e)[:4000])
+            self._event(r, FAILED, _now(), str(e))
             raise
         self._event(r, COMPLETED, None if single_event else _now(), None)
 

@@ -201,7 +201,8 @@ class TableStore:
                 F.lit(None).cast(f.dataType)
             n = s.lengths.get(f.name)
             if n is not None:
-                c = F.substring(c, 1, n)
+                c = F.when(F.length(c) > n, F.raise_error(F.concat(
+                    F.lit(f"{name}.{f.name} holds at most {n} characters: "), c))).otherwise(c)
             cols.append(c.alias(f.name))
         out = df.select(*cols)
         if s.partition_by and rebalance:
