@@ -45,13 +45,15 @@ def fit(texts: list[str | None], toxic: np.ndarray, toxic_share: float) -> tuple
     weights = np.zeros(1 << FEATURE_BITS)
     if toxic.all() or not toxic.any():
         return weights, odds
-    found = [features(text) for text in texts]
-    row, column = np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate(found)
-    counts = [np.bincount(column[toxic[row] == kind], minlength=len(weights)) + 1.0 for kind in (True, False)]
-    ratio = np.log(counts[0] / (toxic.sum() + 2)) - np.log(counts[1] / ((~toxic).sum() + 2))
-    # N-grams that both kinds hold about equally often only add noise.
-    telling = (np.abs(ratio) > 0.7)[column]
-    row, column = row[telling], column[telling]
+    found = [features(text).astype(np.int32) for text in texts]
+    counts = np.ones((2, len(weights)))
+    for kind, own in zip(toxic.astype(int), found):
+        counts[kind][own] += 1
+    ratio = np.log(counts[1] / (toxic.sum() + 2)) - np.log(counts[0] / ((~toxic).sum() + 2))
+    # N-grams that both kinds hold about equally often only add noise, and are most of them.
+    telling = np.abs(ratio) > 0.7
+    found = [own[telling[own]] for own in found]
+    row, column = np.repeat(np.arange(len(found), dtype=np.int32), [len(own) for own in found]), np.concatenate(found)
     x = ratio[column]
     share = toxic.mean()
     each = np.where(toxic, 0.5 / share, 0.5 / (1 - share)) / len(toxic)
