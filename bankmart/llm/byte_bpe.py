@@ -8,9 +8,10 @@ yields the neighbours whose union has the lowest rank, the leftmost first, until
 from __future__ import annotations
 
 import base64
+import functools
 import heapq
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 #: How the vocabulary's texts are split before merging; no merge crosses a match.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pre-tokens whose ids a task remembers before it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 _64_BITS = (1 << 64) - 1
 
 
@@ -77,11 +78,14 @@ class PerfectHash:
         return number if self.keys[number] == key else None
 
 
-def merged(piece: bytes, ranks: PerfectHash) -> list[int]:
-    """Token ids of a pre-token, by merging neighbours in the order of their ranks."""
+def merged(piece: bytes, find: Callable[[bytes], int | None]) -> list[int]:
+    """Token ids of a pre-token, by merging neighbours in the order of their ranks.
+
+    ``find`` returns the rank of a token, or None.
+    """
     n = len(piece)
     end, before = list(range(1, n + 1)), list(range(-1, n))
-    waiting = [(rank, k, k + 2) for k in range(n - 1) if (rank := ranks.find(piece[k:k + 2])) is not None]
+    waiting = [(rank, k, k + 2) for k in range(n - 1) if (rank := find(piece[k:k + 2])) is not None]
     heapq.heapify(waiting)
     while waiting:
         _, left, stop = heapq.heappop(waiting)
@@ -91,13 +95,13 @@ def merged(piece: bytes, ranks: PerfectHash) -> list[int]:
         end[left], end[right] = stop, -1
         if stop < n:
             before[stop] = left
-            if (rank := ranks.find(piece[left:end[stop]])) is not None:
+            if (rank := find(piece[left:end[stop]])) is not None:
                 heapq.heappush(waiting, (rank, left, end[stop]))
-        if (first := before[left]) >= 0 and (rank := ranks.find(piece[first:stop])) is not None:
+        if (first := before[left]) >= 0 and (rank := find(piece[first:stop])) is not None:
             heapq.heappush(waiting, (rank, first, stop))
     ids, k = [], 0
     while k < n:
-        ids.append(ranks.find(piece[k:end[k]]))
+        ids.append(find(piece[k:end[k]]))
         k = end[k]
     return ids
 
@@ -107,14 +111,16 @@ class _Ids(dict):
 
     def __init__(self, ranks: PerfectHash):
         super().__init__()
-        self.ranks = ranks
+        self.find = ranks.find
+        # Unions of few bytes are looked up again and again.
+        self.find_part = functools.lru_cache(1 << 16)(ranks.find)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
         piece = word.encode()
-        whole = self.ranks.find(piece)
-        ids = np.array([whole] if whole is not None else merged(piece, self.ranks), "<u4").tobytes()
+        whole = self.find(piece)
+        ids = np.array([whole] if whole is not None else merged(piece, self.find_part), "<u4").tobytes()
         self[word] = ids
         return ids
 
