@@ -117,31 +117,41 @@ def _marked(terms: DataFrame) -> np.ndarray:
     return marks
 
 
-def _occurrences(docs: DataFrame, terms: DataFrame, count: bool) -> DataFrame:
-    """Where the words that may be ``terms`` occur: how often in each text, or at which places
-    outside entities."""
+def _term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """How often each word that may be one of ``terms`` occurs: ``term`` and ``n``, summed over
+    the texts that a task reads together before anything is shuffled."""
     marks = docs.sparkSession.sparkContext.broadcast(_marked(terms))
 
-    @F.pandas_udf("array<struct<term long, n long, start int, end int>>")
-    def hits(texts: pd.Series) -> pd.Series:
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words = [located_words(text)[0] for text in batch.text]
+            words = np.concatenate([x[marks.value[x & np.uint64(len(marks.value) - 1)]] for x in words])
+            found, n = np.unique(words, return_counts=True)
+            yield pd.DataFrame({"term": found.view(np.int64), "n": n})
+
+    return docs.select("text").mapInPandas(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
+
+
+def _term_places(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Where each word that may be one of ``terms`` stands outside entities."""
+    marks = docs.sparkSession.sparkContext.broadcast(_marked(terms))
+
+    @F.pandas_udf("array<struct<term long, start int, end int>>")
+    def places(texts: pd.Series) -> pd.Series:
         out = []
         for text in texts:
             words, starts, ends = located_words(text)
             at = np.flatnonzero(marks.value[words & np.uint64(len(marks.value) - 1)])
-            if count:
-                found, n = np.unique(words[at], return_counts=True)
-                out.append([{"term": t, "n": k} for t, k in zip(found.view(np.int64).tolist(), n.tolist())])
-                continue
             if len(at):
                 free = np.ones(len(words), bool)
                 for start, _, end in entities(text):
                     free[slice(*_words_at(starts, ends, (start, end)))] = False
                 at = at[free[at]]
-            out.append([{"term": t, "n": 1, "start": a, "end": b} for t, a, b in
+            out.append([{"term": t, "start": a, "end": b} for t, a, b in
                         zip(words[at].view(np.int64).tolist(), starts[at].tolist(), ends[at].tolist())])
         return pd.Series(out, dtype=object)
 
-    return docs.select(*document_key(), F.explode(hits("text")).alias("x")).select(*DOC, "x.*")
+    return docs.select(*document_key(), F.explode(places("text")).alias("x")).select(*DOC, "x.*")
 
 
 def disclosing_terms(docs: DataFrame, observed: DataFrame) -> DataFrame:
@@ -154,7 +164,7 @@ def disclosing_terms(docs: DataFrame, observed: DataFrame) -> DataFrame:
     pairs = staged(together.join(often, "entity"), "pairs")
     if pairs.isEmpty():
         return pairs.select("term")
-    counts = _occurrences(docs, pairs, count=True).groupBy("term").agg(F.sum("n").alias("n_term"))
+    counts = _term_counts(docs, pairs)
     words = F.lit(float(seen.agg(F.sum("n_words")).first()[0]))
     information = F.log2(words / F.col("n_entity"))
     mutual = F.log2(words * F.col("both") / (F.col("n_entity") * F.col("n_term")))
@@ -175,7 +185,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     spans = F.transform("x.spans", lambda x: F.struct(x["start"], x["kind"], x["end"]))
     terms = disclosing_terms(docs, observed)
     if not terms.isEmpty():
-        more = (_occurrences(docs, terms, count=False).join(terms, "term").distinct()
+        more = (_term_places(docs, terms).join(terms, "term").distinct()
                 .groupBy(*DOC).agg(F.collect_list(F.struct("start", F.lit(len(KINDS) - 1).alias("kind"), "end")).alias("terms")))
         observed = observed.join(more, DOC, "left")
         spans = F.array_sort(F.concat(spans, F.coalesce("terms", F.array().cast("array<struct<start int, kind int, end int>>"))))
