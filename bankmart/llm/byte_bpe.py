@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct pre-tokens whose ids a task remembers before it starts anew.
 REMEMBERED = 400_000
+#: Longest pre-token, in characters, that is remembered; longer ones seldom come again.
+REMEMBERED_LENGTH = 64
 _64_BITS = (1 << 64) - 1
 
 
@@ -116,12 +118,13 @@ class _Ids(dict):
         self.find_part = functools.lru_cache(1 << 16)(ranks.find)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
         piece = word.encode()
         whole = self.find(piece)
         ids = np.array([whole] if whole is not None else merged(piece, self.find_part), "<u4").tobytes()
-        self[word] = ids
+        if len(word) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[word] = ids
         return ids
 
 
