@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bankmart.functions.money import MONEY, at_rate, money_sum, to_money, to_rate, zero
+from bankmart.functions.money import MONEY, RATE, at_rate, money_sum, to_money, to_rate, zero
 from bankmart.functions.periods import as_date, day_before, report_period
 from bankmart.operators.temporal import (
     date_slice, point_in_time_lookup, valid_during, version_days,
@@ -83,15 +83,22 @@ def posting_legs(postings: DataFrame, lo: str | dt.date, hi: str | dt.date) -> D
     legs = F.explode(F.array(
         F.struct(F.col("credit_account_rk").alias("account_rk"),
                  to_money("credit_amount").alias("credit_amount"),
-                 F.lit(None).cast(MONEY).alias("debet_amount")),
+                 F.lit(None).cast(MONEY).alias("debet_amount"), F.lit(True).alias("is_credit")),
         F.struct(F.col("debet_account_rk").alias("account_rk"),
                  F.lit(None).cast(MONEY).alias("credit_amount"),
-                 to_money("debet_amount").alias("debet_amount"))))
+                 to_money("debet_amount").alias("debet_amount"), F.lit(False).alias("is_credit"))))
     return (date_slice(postings, "oper_date", lo, hi)
             .select(F.col("oper_date").alias("on_date"), legs.alias("_leg"))
             .select("on_date", "_leg.*"))
 
 
+def account_day_sums(postings: DataFrame, lo: str | dt.date, hi: str | dt.date) -> DataFrame:
+    """Credit and debit amounts per account-day, in the account's currency."""
+    return (posting_legs(postings, lo, hi).groupBy("on_date", "account_rk")
+            .agg(money_sum("credit_amount").alias("credit_amount"),
+                 money_sum("debet_amount").alias("debet_amount")))
+
+
 def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
                      lo: str | dt.date, hi: str | dt.date) -> DataFrame:
     """Daily debit and credit turnover per account, in its currency and in roubles.
@@ -103,10 +110,8 @@ def account_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     The legs are summed before anything else (partial aggregation absorbs hot accounts), so
     the version lookup and the rate join run on one row per account-day.
     """
-    sums = (posting_legs(postings, lo, hi).groupBy("on_date", "account_rk")
-            .agg(money_sum("credit_amount").alias("credit_amount"),
-                 money_sum("debet_amount").alias("debet_amount")))
-    rated = account_day_rates(sums, accounts, rates, carry=("credit_amount", "debet_amount"))
+    rated = account_day_rates(account_day_sums(postings, lo, hi), accounts, rates,
+                              carry=("credit_amount", "debet_amount"))
     return rated.select(
         "on_date", "account_rk",
         "credit_amount", at_rate("credit_amount", "rate").alias("credit_amount_rub"),
@@ -129,16 +134,35 @@ def side_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
                         at_rate("amount", "rate").alias("amount_rub"))
 
 
-def merge_sides(credit: DataFrame, debit: DataFrame) -> DataFrame:
-    """Full outer join of per-side turnovers on day and account; a missing side is 0."""
-    c = credit.select("on_date", "account_rk", F.col("amount").alias("credit_amount"),
-                      F.col("amount_rub").alias("credit_amount_rub"))
-    d = debit.select("on_date", "account_rk", F.col("amount").alias("debet_amount"),
-                     F.col("amount_rub").alias("debet_amount_rub"))
-    j = c.join(d, ["on_date", "account_rk"], "full")
-    return j.select("on_date", "account_rk",
-                    *[F.coalesce(F.col(x), zero()).cast(MONEY).alias(x) for x in
-                      ("credit_amount", "credit_amount_rub", "debet_amount", "debet_amount_rub")])
+def unconverted_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
+                         lo: str | dt.date, hi: str | dt.date) -> DataFrame:
+    """Foreign-currency turnover that has no rate on its own day, per day and currency.
+
+    ``account_turnover`` takes such amounts over at factor 1. The gaps are the roubles that
+    this leaves out, by the currency's latest earlier rate: ``amount * (last_rate - 1)``,
+    rounded half-up to 8 decimals. Without an earlier rate they are NULL. Accounts without a
+    valid version have no currency and are left out.
+    """
+    amounts = ("credit_amount", "debet_amount")
+    known = rates.filter(F.col("reduced_cource").isNotNull()).select(
+        F.col("currency_rk").alias("_rate_cur"), F.col("data_actual_date").alias("_rate_day"),
+        F.col("reduced_cource").cast(RATE).alias("_rate"))
+    same_currency = F.col("currency_rk") == F.col("_rate_cur")
+    foreign = (point_in_time_lookup(account_day_sums(postings, lo, hi), accounts, "account_rk", "on_date",
+                                    ["currency_rk", "currency_code"], carry=amounts)
+               .filter(~F.col("currency_code").isin(*ROUBLE_CODES)))
+    per_day = (foreign.join(known, same_currency & (F.col("on_date") == F.col("_rate_day")), "left_anti")
+               .groupBy("on_date", "currency_rk")
+               .agg(F.count(F.lit(1)).alias("n_accounts"), *[money_sum(c).alias(c) for c in amounts]))
+    last = (per_day.join(known, same_currency & (F.col("_rate_day") < F.col("on_date")), "left")
+            .groupBy("on_date", "currency_rk", "n_accounts", *amounts)
+            .agg(F.max(F.when(F.col("_rate_day").isNotNull(), F.struct("_rate_day", "_rate"))).alias("last")))
+    missing = (F.col("last._rate") - F.lit(1)).cast(RATE)
+    return last.select(
+        "on_date", "currency_rk", "n_accounts", *amounts,
+        F.col("last._rate_day").alias("last_rate_date"), F.col("last._rate").alias("last_rate"),
+        F.round(F.col("credit_amount") * missing, 8).cast(MONEY).alias("credit_gap_rub"),
+        F.round(F.col("debet_amount") * missing, 8).cast(MONEY).alias("debet_gap_rub"))
 
 
 def period_turnover(turnover: DataFrame, lo: str | dt.date, hi: str | dt.date) -> DataFrame:
@@ -268,8 +292,8 @@ def _periods(spark, report_dates: Sequence[str | dt.date]) -> DataFrame:
     rows = []
     for r in report_dates:
         lo, hi = report_period(r)
-        rows.append((lo, hi, day_before(lo)))
-    df = spark.createDataFrame(rows, "from_date date, to_date date, open_day date")
+        rows.append((lo, hi))
+    df = spark.createDataFrame(rows, "from_date date, to_date date")
     return F.broadcast(df)  # one row per requested report date
 
 
@@ -292,7 +316,6 @@ def trial_balance(accounts: DataFrame, ledger: DataFrame, balances: DataFrame,
     spark = accounts.sparkSession
     periods = _periods(spark, report_dates)
     bounds = [report_period(r) for r in report_dates]
-    needed_days = sorted({day_before(lo) for lo, _ in bounds} | {hi for _, hi in bounds})
     lo_all, hi_all = min(lo for lo, _ in bounds), max(hi for _, hi in bounds)
 
     versions = attach_chapter(classify_accounts(
@@ -303,21 +326,23 @@ def trial_balance(accounts: DataFrame, ledger: DataFrame, balances: DataFrame,
     if "currency_code" not in variant_columns:
         variants = variants.withColumn("currency_code", F.lit(None).cast("string"))
 
-    bal = balances.filter(F.col("on_date").isin(*needed_days)).select(
-        "on_date", "account_rk", to_money("balance_out_rub").alias("amt"))
+    # Opening and closing balances come from one pass over ``balances``, which may be a plan
+    # that computes them.
+    ends = spark.createDataFrame(
+        [row for lo, hi in bounds for row in ((day_before(lo), lo, hi, True), (hi, lo, hi, False))],
+        "on_date date, from_date date, to_date date, opens boolean")
     nul = F.lit(None).cast(MONEY)
-    b_in = bal.join(periods, F.col("on_date") == F.col("open_day")).select(
-        "from_date", "to_date", "account_rk", F.col("amt").alias("balance_in"),
-        nul.alias("turn_deb"), nul.alias("turn_cre"), nul.alias("balance_out"))
-    b_out = bal.join(periods, F.col("on_date") == F.col("to_date")).select(
-        "from_date", "to_date", "account_rk", nul.alias("balance_in"), nul.alias("turn_deb"),
-        nul.alias("turn_cre"), F.col("amt").alias("balance_out"))
+    amount = to_money("balance_out_rub")
+    ends = (balances.filter(F.col("on_date").isin({day_before(lo) for lo, _ in bounds} | {hi for _, hi in bounds}))
+            .join(F.broadcast(ends), "on_date")  # two rows per report date
+            .select("from_date", "to_date", "account_rk", F.when(F.col("opens"), amount).alias("balance_in"),
+                    nul.alias("turn_deb"), nul.alias("turn_cre"), F.when(~F.col("opens"), amount).alias("balance_out")))
     turns = (date_slice(turnover, "on_date", lo_all, hi_all)
              .join(periods, F.col("on_date").between(F.col("from_date"), F.col("to_date")))
              .select("from_date", "to_date", "account_rk", nul.alias("balance_in"),
                      to_money("debet_amount_rub").alias("turn_deb"),
                      to_money("credit_amount_rub").alias("turn_cre"), nul.alias("balance_out")))
-    measures = (b_in.unionByName(b_out).unionByName(turns)
+    measures = (ends.unionByName(turns)
                 .groupBy("from_date", "to_date", "account_rk")
                 .agg(*[money_sum(m).alias(m) for m in F101_MEASURES]))
 
@@ -347,6 +372,6 @@ def mirror_measures(report: DataFrame, measures: Sequence[str] = F101_MEASURE_CO
 __all__ = [
     "ACTIVE", "PASSIVE", "ROUBLE_CODES", "account_balance", "account_day_rates",
     "account_turnover", "attach_chapter", "classify_accounts", "convert_currency",
-    "merge_sides", "mirror_measures", "opening_balance", "period_turnover", "posting_legs",
-    "reporting_variants", "side_sign", "side_turnover", "trial_balance", "F101_SPLITS",
+    "mirror_measures", "opening_balance", "period_turnover", "posting_legs",
+    "reporting_variants", "side_sign", "side_turnover", "trial_balance", "unconverted_turnover", "F101_SPLITS",
 ]

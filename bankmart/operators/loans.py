@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.functions.money import money_sum
 from bankmart.operators.quality import repair_openings
 
 MISSING_NAME = "-1"  # currency name given to accounts without a dictionary entry
@@ -44,6 +48,27 @@ def loan_holiday_mart(deals: DataFrame, holidays: DataFrame, products: DataFrame
                     "deal_sum", *LOAN_HOLIDAY_COLUMNS)
 
 
+def holiday_portfolio(mart: DataFrame, month_ends: Sequence[dt.date]) -> DataFrame:
+    """Deals on a running payment holiday at each month end, by product and holiday type.
+
+    ``mart`` is a ``loan_holiday_mart``. A deal counts with the version valid at the month end
+    that started last, whether or not that one has a holiday. A holiday runs from its start to
+    its actual or else planned end. A deal counts once per row of the result, a NULL sum as 0.
+    """
+    valid = F.filter(F.array(*[F.lit(m) for m in month_ends]),
+                     lambda m: (F.col("effective_from_date") <= m) & (m <= F.col("effective_to_date")))
+    at_month_end = mart.select("*", F.explode(valid).alias("month_end"))
+    end = F.coalesce("loan_holiday_fact_finish_date", "loan_holiday_finish_date")
+    # The version's start is reduced before the holidays join it, so repeated rows stay apart.
+    current = (at_month_end.groupBy("month_end", "deal_rk")
+               .agg(F.max("effective_from_date").alias("effective_from_date")))
+    running = at_month_end.filter(F.col("month_end").between(F.col("loan_holiday_start_date"), end))
+    deals = (running.join(current, ["month_end", "deal_rk", "effective_from_date"], "left_semi")
+             .select("month_end", "product_rk", "loan_holiday_type_cd", "deal_rk", "deal_sum").distinct())
+    return (deals.groupBy("month_end", "product_rk", "loan_holiday_type_cd")
+            .agg(F.count(F.lit(1)).alias("n_deals"), money_sum("deal_sum").alias("deal_sum")))
+
+
 def account_currency_names(accounts: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Currency name of each loan-side account, ``'-1'`` without one."""
     return lookup_with_default(accounts.select("account_rk", "currency_cd", "department_rk"),

@@ -58,6 +58,13 @@ def account_turnover(spark: SparkSession, folder: str, start: str = RANGE_START,
     return ops.account_turnover(s.postings, s.accounts, s.rates, start, end)
 
 
+def unconverted_turnover(spark: SparkSession, folder: str, start: str = RANGE_START,
+                         end: str = RANGE_END) -> DataFrame:
+    """Foreign-currency turnover without a rate on its day, and the roubles that are missing."""
+    s = ledger_sources(spark, folder)
+    return ops.unconverted_turnover(s.postings, s.accounts, s.rates, start, end)
+
+
 def opening_balance(spark: SparkSession, folder: str, day: str = SEED_DAY) -> DataFrame:
     """Seed rows of the balance mart on ``day``."""
     s = ledger_sources(spark, folder)
@@ -227,6 +234,38 @@ SELECT account_rk,
        CAST(SUM(CAST(ROUND(credit_amount * rate, 8) AS DECIMAL(23,8))) AS DECIMAL(23,8)) AS turn_cre_rub
 FROM rated GROUP BY account_rk"""
 
+# Turnover of foreign-currency accounts on days without a rate, and the roubles missing by the
+# latest earlier rate.
+UNCONVERTED_TURNOVER_SQL = f"""
+WITH legs AS (
+  SELECT oper_date AS on_date, credit_account_rk AS account_rk,
+         CAST(credit_amount AS DECIMAL(23,8)) AS c, CAST(0 AS DECIMAL(23,8)) AS d FROM ft_posting_f
+  UNION ALL SELECT oper_date, debet_account_rk, 0, CAST(debet_amount AS DECIMAL(23,8)) FROM ft_posting_f
+), ver AS (
+  SELECT l.on_date, l.account_rk, arg_max(a.currency_rk, a.data_actual_date) AS currency_rk,
+         arg_max(a.currency_code, a.data_actual_date) AS currency_code
+  FROM (SELECT DISTINCT on_date, account_rk FROM legs) l JOIN md_account_d a
+    ON a.account_rk = l.account_rk AND l.on_date BETWEEN a.data_actual_date AND a.data_actual_end_date
+  GROUP BY 1, 2
+), days AS (
+  SELECT l.on_date, v.currency_rk, COUNT(DISTINCT l.account_rk) AS n_accounts,
+         CAST(COALESCE(SUM(c), 0) AS DECIMAL(23,8)) AS c, CAST(COALESCE(SUM(d), 0) AS DECIMAL(23,8)) AS d
+  FROM legs l JOIN ver v ON v.on_date = l.on_date AND v.account_rk = l.account_rk
+  WHERE l.on_date BETWEEN DATE '{RANGE_START}' AND DATE '{RANGE_END}' AND v.currency_code NOT IN ('810', '643')
+    AND NOT EXISTS (SELECT 1 FROM md_exchange_rate_d r WHERE r.currency_rk = v.currency_rk
+                    AND r.data_actual_date = l.on_date AND r.reduced_cource IS NOT NULL)
+  GROUP BY 1, 2
+), rated AS (
+  SELECT days.on_date, days.currency_rk, n_accounts, c, d, MAX(r.data_actual_date) AS last_rate_date,
+         CAST(arg_max(r.reduced_cource, r.data_actual_date) AS DECIMAL(14,8)) AS last_rate
+  FROM days LEFT JOIN md_exchange_rate_d r ON r.currency_rk = days.currency_rk
+   AND r.data_actual_date < days.on_date AND r.reduced_cource IS NOT NULL
+  GROUP BY 1, 2, 3, 4, 5
+)
+SELECT *, CAST(ROUND(c * CAST(last_rate - 1 AS DECIMAL(14,8)), 8) AS DECIMAL(23,8)) AS credit_gap_rub,
+       CAST(ROUND(d * CAST(last_rate - 1 AS DECIMAL(14,8)), 8) AS DECIMAL(23,8)) AS debet_gap_rub
+FROM rated"""
+
 # Credit-side turnover per day and account, as side_turnover computes it.
 SIDE_TURNOVER_SQL = f"""
 WITH sums AS (

@@ -3,11 +3,13 @@ repair, and the audits behind them."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart import schemas as S
-from bankmart.functions.periods import date_spine
+from bankmart.functions.periods import date_spine, day_before
 from bankmart.operators import loans as ops
 from bankmart.operators import quality as q
 from bankmart.operators.cleaning import OPEN_END, dedup_keep_last, fill_missing
@@ -38,6 +40,13 @@ def loan_holiday_mart(spark: SparkSession, folder: str) -> DataFrame:
                                  reloaded(spark, folder, S.PRODUCT))
 
 
+def loan_holiday_portfolio(spark: SparkSession, folder: str, year: int = 2023) -> DataFrame:
+    """Deals on a payment holiday at each month end of a year, with their sums, by product and
+    holiday type."""
+    month_ends = [day_before(dt.date(year + m // 12, m % 12 + 1, 1)) for m in range(1, 13)]
+    return ops.holiday_portfolio(loan_holiday_mart(spark, folder), month_ends)
+
+
 def mart_missing_dates(mart: DataFrame, start: str = YEAR_START, end: str = YEAR_END
                        ) -> DataFrame:
     spine = date_spine(mart.sparkSession, start, end, "missing_date")

@@ -87,6 +87,20 @@ def backfill_marts_in(store: TableStore, log: RunLog, s: LedgerSources,
     return store.read(BALANCE)
 
 
+def rerun_day_in(store: TableStore, log: RunLog, s: LedgerSources, day: str | dt.date,
+                 seed_day: str | dt.date = SEED_DAY) -> DataFrame:
+    """Recomputes a past day whose postings have changed; returns the stored balance mart.
+
+    Only that day's turnovers are replaced. Each balance starts from the day before, so the
+    balances of all later stored days are replaced too.
+    """
+    declare_marts(store)
+    last = store.read(BALANCE).agg(F.max("on_date")).first()[0]
+    write_turnover(store, log, s, day, day)
+    write_balances(store, log, s, day, max(last or as_date(day), as_date(day)), seed_day)
+    return store.read(BALANCE)
+
+
 def backfill_marts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Seed the balance mart, then compute and store turnovers and balances for the range."""
     store, log = new_store(spark, root)

@@ -5,6 +5,7 @@ from bankmart.plans import clients, ledger, loans
 
 QUERIES = {
     "account_turnover": ledger.ACCOUNT_TURNOVER_SQL,
+    "unconverted_turnover": ledger.UNCONVERTED_TURNOVER_SQL,
     "period_turnover": ledger.PERIOD_TURNOVER_SQL,
     "side_turnover": ledger.SIDE_TURNOVER_SQL,
     "posting_account_versions": ledger.POSTING_ACCOUNT_VERSIONS_SQL,

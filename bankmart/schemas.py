@@ -6,7 +6,8 @@ and not-null lists from it, and the table store partitions by its ``partition_by
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql.types import (
     BooleanType, DateType, DecimalType, DoubleType, IntegerType, LongType, StringType,
@@ -40,6 +41,15 @@ class TableSpec:
     def names(self) -> list[str]:
         return [n for n, _ in self.columns]
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> TableSpec:
+        d = json.loads(text)
+        return cls(d["name"], tuple(map(tuple, d["columns"])), tuple(d["key"]), tuple(d["not_null"]),
+                   d["lengths"], tuple(d["partition_by"]))
+
     def type_of(self, name: str):
         return _TYPES[dict(self.columns)[name]]
 
@@ -149,6 +159,12 @@ DM_ACCOUNT_TURNOVER_F = TableSpec(
           "debet_amount money, debet_amount_rub money"),
     key=("on_date", "account_rk"), partition_by=("on_date",))
 
+# Turnovers with the number of postings on each side of the account.
+ACCOUNT_TURNOVER_COUNTED = TableSpec(
+    "account_turnover_counted",
+    DM_ACCOUNT_TURNOVER_F.columns + _cols("n_credit long, n_debet long"),
+    key=("on_date", "account_rk"), partition_by=("on_date",))
+
 DM_ACCOUNT_BALANCE_F = TableSpec(
     "dm_account_balance_f",
     _cols("on_date date, account_rk long, balance_out money, balance_out_rub money"),

@@ -28,6 +28,7 @@ from bankmart.operators.quality import check_constraints
 from bankmart.schemas import TableSpec
 
 COMMIT_MARKER = "_COMMITTED"
+SPEC_FILE = "_SPEC"
 
 
 class ConstraintViolation(ValueError):
@@ -71,6 +72,17 @@ class _Fs:
     def touch(self, p: str) -> None:
         self._fs(p).create(self._path(p), True).close()
 
+    def write_text(self, p: str, text: str) -> None:
+        out = self._fs(p).create(self._path(p), True)
+        out.writeUTF(text)
+        out.close()
+
+    def read_text(self, p: str) -> str:
+        source = self._fs(p).open(self._path(p))
+        text = source.readUTF()
+        source.close()
+        return text
+
 
 def as_values(v: object) -> tuple:
     return tuple(v) if isinstance(v, (tuple, list)) else (v,)
@@ -117,10 +129,13 @@ class TableStore:
 
     # --- specs and reads ----------------------------------------------------------------------
     def declare(self, spec: TableSpec, name: str | None = None) -> None:
-        """Registers ``spec`` (key, not-null columns, partitioning) for table ``name``."""
+        """Registers ``spec`` (key, not-null columns, partitioning) for table ``name``. The next
+        write stores it beside the table, so that other stores over this root keep to it."""
         self.specs[name or spec.name] = spec
 
     def spec(self, name: str) -> TableSpec | None:
+        if name not in self.specs and self._fs.exists(f"{self.base(name)}/{SPEC_FILE}"):
+            self.specs[name] = TableSpec.from_json(self._fs.read_text(f"{self.base(name)}/{SPEC_FILE}"))
         return self.specs.get(name)
 
     def _schema(self, name: str) -> StructType | None:
@@ -219,6 +234,8 @@ class TableStore:
         if s is not None and s.partition_by:
             w = w.partitionBy(*s.partition_by)
         w.parquet(path)
+        if s is not None:
+            self._fs.write_text(f"{self.base(name)}/{SPEC_FILE}", s.to_json())
         return path
 
     def _read_path(self, name: str, path: str) -> DataFrame:
@@ -264,19 +281,21 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame, checked: bool = True) -> int:
         """Appends rows by column name; columns the batch lacks are NULL. Existing rows are
-        never rewritten. A checked append stages the batch and checks its not-null columns
-        first. Returns the number of rows appended (-1 when unchecked)."""
+        never rewritten. A checked append stages the batch first and checks its not-null columns
+        and its key, which neither the batch nor the table may repeat. Returns the number of
+        rows appended (-1 when unchecked)."""
         if not self.exists(name):
             self.create(name)
         s = self.spec(name)
         n = -1
         if checked:
             batch = self._stage(name, df)
-            s_nokey = TableSpec(name, s.columns, (), s.not_null) if s else None
-            r = self.stats(name, batch) if s_nokey is None else \
-                TableStore(self.spark, self.root, {name: s_nokey}).stats(name, batch)
-            self._verdict(name, r)
-            n = int(r["n_rows"])
+            n = int(self.check(name, batch)["n_rows"])
+            if s is not None and s.key:
+                key = list(s.key)
+                repeated = batch.select(*key).join(self.read(name).select(*key), key, "left_semi").count()
+                if repeated:
+                    raise ConstraintViolation(f"{name}: {repeated} new rows repeat a stored key on {', '.join(key)}")
         else:
             batch = self._conform(name, df)
         w = batch.write.mode("append")

@@ -17,6 +17,7 @@ FUNCTIONS = {
     "accounts_valid_on_day": ledger.accounts_valid_on_day,
     "accounts_valid_in_period": ledger.accounts_valid_in_period,
     "classify_accounts": ledger.classify_accounts,
+    "unconverted_turnover": ledger.unconverted_turnover,
     "balance_breaks": loans.balance_breaks,
     "balance_break_summary": loans.balance_break_summary,
     "opening_corrections": loans.opening_corrections,

@@ -103,3 +103,15 @@ def test_clean_client_versions_declares_key(spark, data_dir, store_root):
     dup = store.read("client").limit(1)
     with pytest.raises(ConstraintViolation):
         store.replace("client", store.read("client").unionByName(dup))
+
+
+def test_append_rejects_repeated_keys_also_from_a_new_store(spark, store_root):
+    first = TableStore(spark, store_root)
+    first.declare(S.TableSpec("t", (("k", "long"), ("a", "string")), ("k",)))
+    first.replace("t", spark.createDataFrame([(1, "a")], "k long, a string"))
+    later = TableStore(spark, store_root)
+    for rows in ([(1, "b")], [(2, "b"), (2, "c")], [(None, "b")]):
+        with pytest.raises(ConstraintViolation):
+            later.append("t", spark.createDataFrame(rows, "k long, a string"))
+    later.append("t", spark.createDataFrame([(2, "b")], "k long, a string"))
+    assert sorted(tuple(r) for r in later.read("t").collect()) == [(1, "a"), (2, "b")]
