@@ -13,20 +13,26 @@ leaves the table as it was.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType
 
 from bankmart import schemas as S
+from bankmart.functions.parsing import blank_to_null, parse_date_text, parse_number
 from bankmart.operators.cleaning import (
     OPEN_END, balance_extract_failures, dedup_keep_last, fill_missing, parse_balance_extract,
 )
+from bankmart.sources import csv_files as csv
 from bankmart.sources.extracts import (
     POSITION, drop_position, read_positioned, row_numbers,
 )
+from bankmart.sources.files import SharedFiles
 from bankmart.sources.runlog import RunLog
-from bankmart.sources.store import TableStore, default_root
+from bankmart.sources.store import ConstraintViolation, TableStore, create_tables, default_root
 
 
 class LoadError(ValueError):
@@ -119,6 +125,76 @@ def load_ledger_accounts_into(store: TableStore, log: RunLog, extract: DataFrame
     return load_table(store, log, spec, extract, "upsert", required=spec.key, prepare=cut)
 
 
+def typed_extract(raw: DataFrame, spec: S.TableSpec) -> DataFrame:
+    """Text columns read by the types of ``spec``; columns that it lacks are dropped.
+
+    Dates and numbers may be in any layout that the extracts use, and blank text is NULL. A value
+    that does not convert fails the job that reads it.
+    """
+    def typed(name: str) -> Column:
+        kind = spec.type_of(name)
+        if isinstance(kind, StringType):
+            return blank_to_null(name)
+        value = parse_date_text(name) if isinstance(kind, DateType) else parse_number(name, kind.simpleString())
+        wrong = F.concat(F.lit(f"{spec.name}.{name} is no {kind.simpleString()}: "), F.col(name))
+        return F.when(value.isNull() & blank_to_null(name).isNotNull(), F.raise_error(wrong)).otherwise(value)
+    return raw.select(*[typed(c).alias(c) for c in spec.names if c in raw.columns],
+                      *[c for c in POSITION if c in raw.columns])
+
+
+def column_profile(table: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    """Rows, non-NULL values and distinct values of each column, one row per column."""
+    counts = table.agg(F.count(F.lit(1)).alias("n_rows"), *[F.count(c).alias(f"filled_{c}") for c in columns],
+                       *[F.count_distinct(c).alias(f"distinct_{c}") for c in columns])
+    rows = F.array(*[F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), "n_rows",
+                              F.col(f"filled_{c}").alias("n_filled"), F.col(f"distinct_{c}").alias("n_distinct"))
+                     for c in columns])
+    return counts.select(F.inline(rows))
+
+
+def load_ledger_files(store: TableStore, log: RunLog, files: dict[str, Sequence[str]]) -> DataFrame:
+    """Loads headed CSV extracts into the ledger's tables and profiles the loaded columns.
+
+    ``files`` lists each table's files, or folders of them, earliest first. Missing tables are
+    created and existing ones kept. A missing file is logged and skipped. A table whose load
+    fails keeps its old rows; the other tables are still loaded before ``LoadError`` is raised.
+    """
+    create_tables(store, [spec for spec, _ in LEDGER_LOADS.values()])
+    spark, shared, profiles, failed = store.spark, SharedFiles(store.spark), [], []
+    for name, paths in files.items():
+        spec, load = LEDGER_LOADS[name]
+        found = []
+        for path in paths:
+            parts = shared.data_files(path)
+            found += parts
+            if not parts:
+                log.skipped(name, f"no file {path}")
+        if not found:
+            continue
+        raw = csv.read_extract(spark, csv.profile_csv_files(spark, found), positions=True).drop("file_name")
+        columns = [c for c in spec.names if c in raw.columns]
+        try:
+            # Opening balances come as raw text and have a load that parses and quarantines it.
+            table = load(store, log, raw if spec is S.FT_BALANCE_F else typed_extract(raw, spec))
+        except (LoadError, ConstraintViolation, PySparkException) as e:
+            failed.append(f"{name}: {e}")
+            continue
+        profiles.append(column_profile(table, name, columns))
+    if failed:
+        raise LoadError("; ".join(failed))
+    empty = spark.createDataFrame([], "table_name string, column_name string, n_rows long, n_filled long, n_distinct long")
+    return functools.reduce(DataFrame.unionByName, profiles, empty)
+
+
+LEDGER_LOADS = {
+    "ft_posting_f": (S.FT_POSTING_F, load_postings_into),
+    "md_account_d": (S.MD_ACCOUNT_D, load_account_versions_into),
+    "md_exchange_rate_d": (S.MD_EXCHANGE_RATE_D, load_exchange_rates_into),
+    "ft_balance_f": (S.FT_BALANCE_F, load_opening_balances_into),
+    "md_ledger_account_s": (S.MD_LEDGER_ACCOUNT_S, load_ledger_accounts_into),
+}
+
+
 def upsert_into(store: TableStore, log: RunLog, spec: S.TableSpec, extract: DataFrame
                 ) -> DataFrame:
     """Upsert by the spec's key, the last row per key in stored order winning."""

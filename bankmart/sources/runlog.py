@@ -19,6 +19,7 @@ from bankmart.schemas import ETL_LOG
 from bankmart.sources.store import TableStore
 
 IN_PROGRESS, COMPLETED, FAILED = "IN PROGRESS", "COMPLETED", "FAILED"
+SKIPPED = "SKIPPED"
 
 
 def _now() -> dt.datetime:
@@ -57,6 +58,10 @@ class RunLog:
             raise
         self._event(r, COMPLETED, None if single_event else _now(), None)
 
+    def skipped(self, table_name: str, reason: str) -> None:
+        """Logs a step that had nothing to work on."""
+        self._event(Run(uuid.uuid4().hex, table_name, _now()), SKIPPED, _now(), reason)
+
     def events(self) -> DataFrame:
         return self.store.read(self.table)
 

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from bankmart.operators.quality import check_constraints
 from bankmart.schemas import TableSpec
+from bankmart.sources.files import SharedFiles
 
 COMMIT_MARKER = "_COMMITTED"
 SPEC_FILE = "_SPEC"
@@ -47,43 +48,6 @@ def default_root(spark: SparkSession, label: str = "warehouse") -> str:
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-class _Fs:
-    """Directory listing and marker files through the Hadoop file system of a path."""
-
-    def __init__(self, spark: SparkSession):
-        self._jvm = spark.sparkContext._jvm
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
-
-    def _fs(self, p: str):
-        return self._path(p).getFileSystem(self._conf)
-
-    def exists(self, p: str) -> bool:
-        return bool(self._fs(p).exists(self._path(p)))
-
-    def list_dirs(self, p: str) -> list[str]:
-        if not self.exists(p):
-            return []
-        return sorted(s.getPath().getName() for s in self._fs(p).listStatus(self._path(p))
-                      if s.isDirectory())
-
-    def touch(self, p: str) -> None:
-        self._fs(p).create(self._path(p), True).close()
-
-    def write_text(self, p: str, text: str) -> None:
-        out = self._fs(p).create(self._path(p), True)
-        out.writeUTF(text)
-        out.close()
-
-    def read_text(self, p: str) -> str:
-        source = self._fs(p).open(self._path(p))
-        text = source.readUTF()
-        source.close()
-        return text
-
-
 def as_values(v: object) -> tuple:
     return tuple(v) if isinstance(v, (tuple, list)) else (v,)
 
@@ -103,7 +67,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.specs: dict[str, TableSpec] = dict(specs or {})
-        self._fs = _Fs(spark)
+        self._fs = SharedFiles(spark)
 
     # --- locations ----------------------------------------------------------------------------
     def base(self, name: str) -> str:
@@ -135,7 +99,7 @@ class TableStore:
 
     def spec(self, name: str) -> TableSpec | None:
         if name not in self.specs and self._fs.exists(f"{self.base(name)}/{SPEC_FILE}"):
-            self.specs[name] = TableSpec.from_json(self._fs.read_text(f"{self.base(name)}/{SPEC_FILE}"))
+            self.specs[name] = TableSpec.from_json(self._fs.read(f"{self.base(name)}/{SPEC_FILE}").decode())
         return self.specs.get(name)
 
     def _schema(self, name: str) -> StructType | None:
@@ -235,7 +199,7 @@ class TableStore:
             w = w.partitionBy(*s.partition_by)
         w.parquet(path)
         if s is not None:
-            self._fs.write_text(f"{self.base(name)}/{SPEC_FILE}", s.to_json())
+            self._fs.write(f"{self.base(name)}/{SPEC_FILE}", s.to_json().encode())
         return path
 
     def _read_path(self, name: str, path: str) -> DataFrame:
