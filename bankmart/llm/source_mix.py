@@ -74,7 +74,7 @@ def mix_sources(rows: DataFrame, weights: Sequence[float] = WEIGHTS, budget: flo
     place = F.col("before") + F.row_number().over(Window.partitionBy(*lot).orderBy("size", "order_key"))
     rate = F.coalesce(F.round(F.col("target") / F.nullif("source_size", F.lit(0)) * UNIT), F.lit(0)).cast("long")
     offset = F.pmod(F.xxhash64(F.lit(seed), "source_key"), F.lit(UNIT))
-    reached = lambda n: F.floor((n * F.col("rate") + F.col("offset")) / UNIT)
+    reached = lambda n: F.call_function("div", n * F.col("rate") + F.col("offset"), F.lit(UNIT))
     return (rows.join(lots, lot).withColumns({"place": place, "rate": rate, "offset": offset})
             .withColumn("copies", (reached(F.col("place")) - reached(F.col("place") - 1)).cast("int"))
             .select("doc", "source", "size", "source_size", "target", "copies"))
