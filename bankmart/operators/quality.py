@@ -66,9 +66,16 @@ def _chain(balances: DataFrame) -> DataFrame:
         F.lead("account_in_sum").over(w).alias("next_in_sum"))
 
 
+def _broken_opening() -> Column:
+    return F.coalesce(F.col("account_in_sum") != F.col("prev_out_sum"), F.lit(False))
+
+
+def _broken_closing() -> Column:
+    return F.coalesce(F.col("account_out_sum") != F.col("next_in_sum"), F.lit(False))
+
+
 def _breaks(chain: DataFrame) -> DataFrame:
-    return chain.filter(F.col("account_in_sum").isNotNull() & F.col("prev_out_sum").isNotNull()
-                        & (F.col("account_in_sum") != F.col("prev_out_sum")))
+    return chain.filter(_broken_opening())
 
 
 def continuity_breaks(balances: DataFrame) -> DataFrame:
@@ -84,6 +91,15 @@ def continuity_summary(balances: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_breaks"), F.count_distinct("account_rk").alias("n_accounts"))
 
 
+def correction_counts(balances: DataFrame) -> DataFrame:
+    """``continuity_summary`` and the number of closings that could be corrected instead, from one
+    pass over the balances."""
+    return _chain(balances).agg(
+        F.count_if(_broken_opening()).alias("n_breaks"),
+        F.count_distinct(F.when(_broken_opening(), F.col("account_rk"))).alias("n_accounts"),
+        F.count_if(_broken_closing()).alias("n_closings"))
+
+
 def opening_corrections(balances: DataFrame) -> DataFrame:
     """Proposed openings that trust the previous day's closing."""
     return _breaks(_chain(balances)).select(
@@ -93,9 +109,7 @@ def opening_corrections(balances: DataFrame) -> DataFrame:
 
 def closing_corrections(balances: DataFrame) -> DataFrame:
     """Proposed closings that trust the next day's opening; reported, never applied."""
-    c = _chain(balances)
-    return c.filter(F.col("account_out_sum").isNotNull() & F.col("next_in_sum").isNotNull()
-                    & (F.col("account_out_sum") != F.col("next_in_sum"))).select(
+    return _chain(balances).filter(_broken_closing()).select(
         "account_rk", "effective_date", "account_in_sum",
         F.col("account_out_sum").alias("original_out_sum"),
         F.col("next_in_sum").alias("corrected_out_sum"))
@@ -104,12 +118,10 @@ def closing_corrections(balances: DataFrame) -> DataFrame:
 def repair_openings(balances: DataFrame) -> DataFrame:
     """The whole balance table, one row per distinct row, with each broken opening replaced
     by the previous closing. Closings never move, so one pass leaves no break."""
-    c = _chain(balances)
-    broken = (F.col("account_in_sum").isNotNull() & F.col("prev_out_sum").isNotNull()
-              & (F.col("account_in_sum") != F.col("prev_out_sum")))
-    return c.select("account_rk", "effective_date",
-                    F.when(broken, F.col("prev_out_sum")).otherwise(F.col("account_in_sum"))
-                    .cast(MONEY).alias("account_in_sum"), "account_out_sum")
+    return _chain(balances).select(
+        "account_rk", "effective_date",
+        F.when(_broken_opening(), F.col("prev_out_sum")).otherwise(F.col("account_in_sum"))
+        .cast(MONEY).alias("account_in_sum"), "account_out_sum")
 
 
 # --- ordering ---------------------------------------------------------------------------------

@@ -167,9 +167,7 @@ def repair_balance_mart_in(store: TableStore, log: RunLog, accounts: DataFrame,
     rebuilds the balance-turnover mart and verifies it. Returns the reports."""
     store.declare(S.ACCOUNT_BALANCE_TURNOVER, BALANCE_MART)
     src = store.read("account_balance")
-    reports = {"before": q.continuity_summary(src).first().asDict(),
-               "opening_corrections": q.opening_corrections(src).count(),
-               "closing_corrections": q.closing_corrections(src).count()}
+    reports = {"before": q.correction_counts(src).first().asDict()}
     with log.run("account_balance") as run:
         run.rows = store.update_from("account_balance", q.repair_openings(src),
                                      list(q.BALANCE_KEY), ["account_in_sum"])

@@ -67,7 +67,7 @@ FT_POSTING_F = TableSpec(
     "ft_posting_f",
     _cols("oper_date date, credit_account_rk long, debet_account_rk long, "
           "credit_amount double, debet_amount double"),
-    not_null=("oper_date", "credit_account_rk", "debet_account_rk"))
+    not_null=("oper_date", "credit_account_rk", "debet_account_rk"), partition_by=("oper_date",))
 
 MD_ACCOUNT_D = TableSpec(
     "md_account_d",

@@ -139,3 +139,34 @@ def daily_balances(folder, lo, hi, unknown_side="zero"):
         prev = cur
         day += dt.timedelta(days=1)
     return out
+
+
+def trial_balance(folder, lo, hi):
+    """By chapter, ledger account and side: opening, debit, credit and closing in roubles, of rouble
+    accounts and then of the others."""
+    bal = daily_balances(folder, lo, hi)
+    opening = seed(folder, lo - dt.timedelta(days=1))
+    turn = turnover(folder, lo, hi)
+    chart = {}
+    for r in table(folder, "md_ledger_account_s"):
+        chart.setdefault(r["ledger_account"], set()).add(r["chapter"])
+    variants = set()
+    for r in table(folder, "md_account_d"):
+        if r["data_actual_date"] <= hi and r["data_actual_end_date"] >= lo:
+            prefix = r["account_number"][:5]
+            key = int(prefix) if prefix.isdigit() else None
+            for ch in chart.get(key, {None}):
+                variants.add((r["account_rk"], prefix, r["char_type"], r["currency_code"],
+                              1 if r["currency_code"] in ("810", "643") else 0, ch))
+    z = Decimal(0)
+    agg = {}
+    for acc, led, side, _, is_rub, ch in variants:
+        vin = (opening.get(acc, (None, None))[1]) or z
+        vout = bal.get((hi, acc), (z, z))[1]
+        deb = sum((v[3] for (day, a), v in turn.items() if a == acc), z)
+        cre = sum((v[1] for (day, a), v in turn.items() if a == acc), z)
+        g = agg.setdefault((ch, led, side), [z] * 8)
+        off = 0 if is_rub else 4
+        for i, x in enumerate((vin, deb, cre, vout)):
+            g[off + i] += x
+    return agg

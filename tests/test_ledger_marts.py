@@ -1,7 +1,6 @@
 """Ledger marts against row-by-row and day-by-day Python versions."""
 
 import datetime as dt
-from decimal import Decimal
 
 import pytest
 
@@ -56,37 +55,12 @@ def test_trial_balance_totals_and_twins(spark, data_dir, folder):
 
 def test_trial_balance_matches_brute_force(spark, data_dir):
     d = f"{data_dir}/sf0.001"
-    lo, hi = dt.date(2018, 1, 1), dt.date(2018, 1, 31)
-    bal = bf.daily_balances(d, lo, hi)
-    seed = bf.seed(d, dt.date(2017, 12, 31))
-    turn = bf.turnover(d, lo, hi)
-    chart = {}
-    for r in bf.table(d, "md_ledger_account_s"):
-        chart.setdefault(r["ledger_account"], set()).add(r["chapter"])
-    variants = set()
-    for r in bf.table(d, "md_account_d"):
-        if r["data_actual_date"] <= hi and r["data_actual_end_date"] >= lo:
-            prefix = r["account_number"][:5]
-            key = int(prefix) if prefix.isdigit() else None
-            for ch in chart.get(key, {None}):
-                variants.add((r["account_rk"], prefix, r["char_type"], r["currency_code"],
-                              1 if r["currency_code"] in ("810", "643") else 0, ch))
-    z = Decimal(0)
-    agg = {}
-    for acc, led, side, _, is_rub, ch in variants:
-        vin = (seed.get(acc, (None, None))[1]) or z
-        vout = bal.get((hi, acc), (z, z))[1]
-        deb = sum((v[3] for (day, a), v in turn.items() if a == acc), z)
-        cre = sum((v[1] for (day, a), v in turn.items() if a == acc), z)
-        g = agg.setdefault((ch, led, side), [z] * 8)
-        off = 0 if is_rub else 4
-        for i, x in enumerate((vin, deb, cre, vout)):
-            g[off + i] += x
+    expected = bf.trial_balance(d, dt.date(2018, 1, 1), dt.date(2018, 1, 31))
     got = {(r.chapter, r.ledger_account, r.characteristic):
            [r.balance_in_rub, r.turn_deb_rub, r.turn_cre_rub, r.balance_out_rub,
             r.balance_in_val, r.turn_deb_val, r.turn_cre_val, r.balance_out_val]
            for r in ledger.trial_balance(spark, d).collect()}
-    assert got == agg
+    assert got == expected
 
 
 def test_quarter_contains_january_report(spark, data_dir):
