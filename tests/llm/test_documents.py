@@ -119,6 +119,14 @@ def test_licences_by_place(spark):
                      3: [], 4: [], 5: [], 6: []}
 
 
+def test_licence_passages_with_words_put_in(spark):
+    text = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted by "
+            "the author, provided that the above copyright notice and this permission notice appear in all copies")
+    twice = "Released under the MIT License. " * 2
+    found = {r.doc_id: [(x.licence, x.start, x.end) for x in r.licences] for r in find_licences(table(spark, [(1, text), (2, twice)])).collect()}
+    assert found == {1: [("ISC", 0, len(text))], 2: [("MIT", 0, 30), ("MIT", 32, 62)]}
+
+
 def test_entities_equal_plain_patterns():
     """Random strings of the letters that matter; addresses and numbers are made up."""
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
