@@ -7,6 +7,7 @@ the document, the passages are chosen that share the most with it and hold the l
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -14,36 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bankmart.llm.licence_templates import templates as known_templates
 from bankmart.llm.words import located_words, mixed
 
-#: Common notices and short licence texts by SPDX identifier.
-TEMPLATES: dict[str, list[str]] = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        "associated documentation files (the \"Software\"), to deal in the Software without restriction, "
-        "including without limitation the rights to use, copy, modify, merge, publish, distribute, "
-        "sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is "
-        "furnished to do so, subject to the following conditions: The above copyright notice and this "
-        "permission notice shall be included in all copies or substantial portions of the Software."],
-    "GPL-3.0-only": ["This work is licensed under the GNU General Public License, version 3."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "ISC": [
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
-        "fee is hereby granted, provided that the above copyright notice and this permission notice appear "
-        "in all copies."],
-    "BSD-2-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted "
-        "provided that the following conditions are met: 1. Redistributions of source code must retain the "
-        "above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in "
-        "binary form must reproduce the above copyright notice, this list of conditions and the following "
-        "disclaimer in the documentation and/or other materials provided with the distribution."],
-}
-
 _SEPARATOR = np.array([k < 128 and not chr(k).isalnum() for k in range(256)])
 #: Leading bits of a bigram's hash that a table of fixed size tells apart.
 _BITS = np.uint64(20)
@@ -58,7 +32,9 @@ class _Template:
     def __init__(self, name: str, text: str):
         grams = _bigrams(text)[0]
         self.name, self.length = name, len(grams)
-        self.own = np.unique(grams)
+        self.own, self.first = np.unique(grams, return_index=True)
+        self.last = len(grams) - 1 - np.unique(grams[::-1], return_index=True)[1]
+        self.telling = np.unique(np.concatenate([grams[:0], *(_bigrams(x)[0] for x in re.findall(r"\{(.*?)\}", text, re.S))]))
 
     def passages(self, grams: np.ndarray, places: np.ndarray, threshold: float) -> Iterator[tuple[int, int, int, float]]:
         """First and last bigram of each passage, how much it explains, and its coefficient.
@@ -92,7 +68,14 @@ class _Template:
                 continue
             worth = (2 - threshold) * np.cumsum((after[at:end + 1] > end)[::-1]) - threshold * (others[end] - others[at:end + 1][::-1])
             start, at = end - int(np.argmax(worth)), end + 1
-            passage = np.unique(grams[places[start]:places[end] + 1])
+            found = np.unique(grams[places[start]:places[end] + 1])
+            if len(np.setdiff1d(self.telling, found, assume_unique=True)):
+                continue
+            # Words that differ at either end count as well.
+            missing = size - len(np.intersect1d(found, self.own, assume_unique=True))
+            low = max(0, places[start] - min(missing, self.first[kind[start]]))
+            high = places[end] + min(missing, self.length - 1 - self.last[kind[end]])
+            passage = np.unique(grams[low:high + 1])
             both = len(np.intersect1d(passage, self.own, assume_unique=True))
             dice = 2 * both / (len(passage) + size)
             if dice >= threshold:
@@ -141,11 +124,12 @@ def find_licences(docs: DataFrame, templates: Mapping[str, list[str]] | None = N
     Returns one row per document with ``doc_id`` and ``licences``, an array of ``licence``,
     ``start``, ``end`` (characters, end exclusive) and ``dice``, by place. It is empty where
     nothing matches, and for null and empty texts. A passage runs from the first to the last bigram
-    that it shares with the template. Of
+    that it shares with the template; differing words where the template goes on count towards
+    ``dice``. What a template has in braces, such as a version, must be in the passage as it is. Of
     matches that overlap, the one that shares the most and differs the least stays. Templates go to
     every task, so they should be some megabytes at most.
     """
-    known = docs.sparkSession.sparkContext.broadcast(_Templates(templates or TEMPLATES, threshold))
+    known = docs.sparkSession.sparkContext.broadcast(_Templates(templates or known_templates(), threshold))
 
     @F.pandas_udf("array<struct<licence string, start int, end int, dice double>>")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -127,6 +127,17 @@ def test_licence_passages_with_words_put_in(spark):
     assert found == {1: [("ISC", 0, len(text))], 2: [("MIT", 0, 30), ("MIT", 32, 62)]}
 
 
+def test_sibling_licences_are_told_apart(spark):
+    notices = {
+        "GPL-2.0-only": "This work is licensed under the GNU General Public License, version 2.",
+        "Apache-1.1": "Licensed under the Apache License, Version 1.1.",
+        "CC-BY-NC-4.0": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "": "Licensed under the Apache License, Version 7.0."}
+    found = find_licences(table(spark, list(enumerate(notices.values())))).collect()
+    assert {r.doc_id: [x.licence for x in r.licences] for r in found} == {k: [x] if x else [] for k, x in enumerate(notices)}
+
+
 def test_entities_equal_plain_patterns():
     """Random strings of the letters that matter; addresses and numbers are made up."""
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
