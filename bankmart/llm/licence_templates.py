@@ -1,11 +1,15 @@
-"""Notices and short texts of common licences, by SPDX identifier.
+"""Whole texts, file headers and notices of common licences, by SPDX identifier.
 
-Words in braces tell a licence from its siblings.
+Words in braces tell a licence from its siblings. A whole text that leaves open whether later
+versions may be used counts as the version only.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from pathlib import Path
+
+TEXTS = Path(__file__).with_name("licence_texts")
 
 _CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
                      "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
@@ -83,6 +87,8 @@ def _gnu(kind: str, name: str, version: str) -> dict[str, list[str]]:
 def templates() -> dict[str, list[str]]:
     """All templates by SPDX identifier."""
     found: dict[str, list[str]] = defaultdict(list)
+    for path in sorted(TEXTS.glob("*.txt")):
+        found[path.stem].append(path.read_text(encoding="utf-8"))
     for licence, name in _NAMED.items():
         found[licence] += [f"Licensed under the {{{name}}}.", f"Released under the {{{name}}}.", f"This work is licensed under the {{{name}}}."]
     for licence, headers in _HEADERS.items():

@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from bankmart.llm.licence_templates import TEXTS
 from bankmart.llm.licences import find_licences
 from bankmart.llm.near_duplicates import near_duplicates
 from bankmart.llm.personal_data import entities, find_personal_data, sanitised
@@ -138,6 +139,16 @@ def test_sibling_licences_are_told_apart(spark):
     assert {r.doc_id: [x.licence for x in r.licences] for r in found} == {k: [x] if x else [] for k, x in enumerate(notices)}
 
 
+def test_whole_licence_texts_and_headers(spark):
+    texts = {path.stem: path.read_text() for path in TEXTS.glob("*.txt")}
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+              "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    cases = [*texts.items(), ("GPL-3.0-or-later", header), ("MIT", "# SPDX-License-Identifier: MIT")]
+    found = find_licences(table(spark, [(k, f"Some words. {text} More words.") for k, (_, text) in enumerate(cases)])).collect()
+    assert {r.doc_id: [x.licence for x in r.licences] for r in found} == {k: [name] for k, (name, _) in enumerate(cases)}
+    assert {"GPL-2.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0", "BSD-3-Clause"} <= set(texts)
+
+
 def test_entities_equal_plain_patterns():
     """Random strings of the letters that matter; addresses and numbers are made up."""
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
