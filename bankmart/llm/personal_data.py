@@ -16,18 +16,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bankmart.llm.documents import DOC, document_key
+from bankmart.llm.near_duplicates import near_duplicates
 from bankmart.llm.staging import staged
-from bankmart.llm.words import located_words, mixed
+from bankmart.llm.words import located_words
 
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Words on either side of an entity that count as beside it.
 WINDOW = 5
-#: Different surroundings in which a term must stand beside an entity. Copied text is no evidence.
-SURROUNDINGS = 3
+#: Different documents in which a term must stand beside an entity. Copies, exact or near, of a
+#: whole document are no further evidence and count as one.
+DOCUMENTS = 3
 DISCLOSURE = 0.95
 
 _LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
@@ -89,7 +92,7 @@ def _words_at(starts: np.ndarray, ends: np.ndarray, span: tuple[int, int]) -> tu
 
 
 def _observed(text: str) -> dict:
-    """The entities of a text and the words beside them, each with a hash of the surroundings."""
+    """The entities of a text and the words beside them."""
     found, words, starts, ends = entities(text), *located_words(text)
     free, places, beside = np.ones(len(words), bool), [_words_at(starts, ends, (x[0], x[2])) for x in found], []
     for first, last in places:
@@ -98,14 +101,12 @@ def _observed(text: str) -> dict:
     names = [int.from_bytes(x, "big", signed=True) for x in names]
     for name, (first, last) in zip(names, places):
         near = np.r_[max(0, first - WINDOW):first, last:min(len(words), last + WINDOW)]
-        near = words[near[free[near]]]
-        where = mixed(near + np.arange(len(near), dtype=np.uint64)).sum(dtype=np.uint64).astype(np.int64)
-        beside += [{"entity": name, "term": x, "place": int(where)} for x in np.unique(near).view(np.int64).tolist()]
+        beside += [{"entity": name, "term": x} for x in np.unique(words[near[free[near]]]).view(np.int64).tolist()]
     return {"n_words": len(words), "beside": beside,
             "spans": [{"start": x[0], "kind": x[1], "end": x[2], "entity": name} for x, name in zip(found, names)]}
 
 
-_OBSERVED = ("struct<n_words long, beside array<struct<entity long, term long, place long>>, "
+_OBSERVED = ("struct<n_words long, beside array<struct<entity long, term long>>, "
              "spans array<struct<start int, kind int, end int, entity long>>>")
 
 
@@ -122,14 +123,16 @@ def _term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
     the texts that a task reads together before anything is shuffled."""
     marks = docs.sparkSession.sparkContext.broadcast(_marked(terms))
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [located_words(text)[0] for text in batch.text]
-            words = np.concatenate([x[marks.value[x & np.uint64(len(marks.value) - 1)]] for x in words])
-            found, n = np.unique(words, return_counts=True)
-            yield pd.DataFrame({"term": found.view(np.int64), "n": n})
+            words = [np.empty(0, np.uint64)]
+            for text in batch.column(0):
+                own = located_words(text.as_py())[0]
+                words.append(own[marks.value[own & np.uint64(len(marks.value) - 1)]])
+            found, n = np.unique(np.concatenate(words), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"term": found.view(np.int64), "n": n})
 
-    return docs.select("text").mapInPandas(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
+    return docs.select("text").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
 def _term_places(docs: DataFrame, terms: DataFrame) -> DataFrame:
@@ -154,12 +157,28 @@ def _term_places(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return docs.select(*document_key(), F.explode(places("text")).alias("x")).select(*DOC, "x.*")
 
 
+def _originals(docs: DataFrame, observed: DataFrame) -> DataFrame:
+    """The texts with an entity that enough texts share: ``text_key`` and ``original``, which is
+    the same for all near copies of a text."""
+    holders = staged(observed.select(*DOC, F.explode("x.spans.entity").alias("entity"))
+                     .groupBy("entity", "text_key").agg(F.min("doc").alias("doc")), "holders")
+    shared = holders.groupBy("entity").count().where(F.col("count") >= DOCUMENTS)
+    wanted = staged(holders.join(shared, "entity", "left_semi").groupBy("text_key").agg(F.min("doc").alias("doc")), "shared")
+    if wanted.isEmpty():
+        return wanted.select("text_key", F.col("text_key").alias("original"))
+    texts = staged(docs.select(*document_key(), "text").join(wanted, DOC, "left_semi")
+                   .select(F.col("text_key").alias("doc_id"), "text"), "texts")
+    return near_duplicates(texts).select(F.col("doc_id").alias("text_key"), F.col("component_id").alias("original")).distinct()
+
+
 def disclosing_terms(docs: DataFrame, observed: DataFrame) -> DataFrame:
     """Terms that give an entity away: ``term`` (a word's hash)."""
     seen = observed.select("x.*")
-    together = (seen.select(F.inline("beside")).groupBy("entity", "term", "place").count()
-                .groupBy("entity", "term").agg(F.sum("count").alias("both"), F.count("*").alias("places"))
-                .where(F.col("places") >= SURROUNDINGS))
+    together = (observed.select("text_key", F.inline("x.beside")).groupBy("entity", "term", "text_key").count()
+                .join(_originals(docs, observed), "text_key")
+                .groupBy("entity", "term", "original").agg(F.sum("count").alias("count"))
+                .groupBy("entity", "term").agg(F.sum("count").alias("both"), F.count("*").alias("documents"))
+                .where(F.col("documents") >= DOCUMENTS))
     often = seen.select(F.inline("spans")).groupBy("entity").agg(F.count("*").alias("n_entity"))
     pairs = staged(together.join(often, "entity"), "pairs")
     if pairs.isEmpty():

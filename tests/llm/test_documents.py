@@ -181,6 +181,17 @@ def test_terms_that_give_an_entity_away(spark):
     assert clean[92] == "ask [TERM]" and "[TERM] [PHONE] " in clean[1] and clean[90] is None
 
 
+def test_terms_in_a_fixed_contact_block(spark):
+    """Different documents carry one made-up block; copies of a single document don't count."""
+    block = "please write to our office Zyx +1 555 010 9999 on any working day of"
+    texts = [(k, f"{' '.join(prose(k, 100))} {block} {' '.join(prose(k + 50, 100))}") for k in range(4)]
+    copied = f"{' '.join(prose(200, 100))} Qyx +1 555 010 8888 {' '.join(prose(201, 100))}"
+    texts += [(k, f"{copied} end{k}") for k in range(10, 15)] + [(k, copied) for k in range(15, 18)]
+    texts += [(k, " ".join(prose(k, 300))) for k in range(20, 40)] + [(90, "ask Zyx"), (91, "ask Qyx")]
+    spans = {r.doc_id: [(x.start, x.kind, x.end) for x in r.spans] for r in find_personal_data(table(spark, texts)).collect()}
+    assert spans[90] == [(4, "term", 7)] and spans[91] == []
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
