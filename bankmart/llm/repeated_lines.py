@@ -35,7 +35,9 @@ def _repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
     again = lines.groupBy("line").agg(F.count("*").alias("n")).where("n > 1").select("line")
     in_doc, island = Window.partitionBy(*DOC).orderBy("at"), Window.partitionBy(*DOC, "island")
     return (lines.join(again, "line")
-            .withColumn("island", F.col("at") - F.row_number().over(in_doc))
+            # Rows that are equal in doc_id and text are one document: each of its lines counts once.
+            .withColumns({"island": F.col("at") - F.dense_rank().over(in_doc), "before": F.lag("at").over(in_doc)})
+            .where("before is null or before < at").drop("before")
             .withColumn("in_a_row", F.sum("words").over(island)).where(F.col("in_a_row") >= min_words)
             .drop("in_a_row"))
 

@@ -70,6 +70,12 @@ def test_repeated_runs_keep_their_first_copy(spark):
         5: (short, []), 6: (None, []), 7: ("", []), 8: (" ".join(prose(20, 60)), [1, 2]), None: ("", [0, 1, 2, 3])}
 
 
+def test_repeated_rows_are_one_document(spark):
+    passage = "\n".join(" ".join(prose(k, 10)) for k in range(10))
+    rows = drop_repeated_lines(table(spark, [(1, passage), (1, passage), (2, f"{passage}\nother"), (3, "x"), (4, passage), (4, passage)])).collect()
+    assert sorted((r.doc.doc_id, r.text) for r in rows) == [(1, passage), (1, passage), (2, "other"), (3, "x"), (4, ""), (4, "")]
+
+
 def test_mix_comes_near_its_targets(spark):
     numbers = random.Random(1)
     rows = [(k, None if k % 4 == 3 else f"s{k % 4}", int(numbers.expovariate(0.01))) for k in range(4000)]
