@@ -21,14 +21,14 @@ STRIDE, CANDIDATES, QUERIES = 8, 32_768, 2048
 
 
 def best_products(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, int]]:
-    """``(query_id, id, score)`` of the ``k`` highest scores of each query, ties to smaller ids.
+    """``(query, id, score)``, the query by its position, of the ``k`` highest scores of each query, ties to smaller ids.
     A row whose id is the query's is passed over."""
     order = np.argsort(-np.abs(rows).sum(0), kind="stable")
     columns, queries = np.ascontiguousarray(rows[:, order].T), queries[:, order]
     blocks = range(0, len(columns), STRIDE)
     rest = np.sqrt(np.cumsum((columns ** 2)[::-1], 0)[::-1])
     out = []
-    for query, own in zip(queries, query_ids):
+    for number, (query, own) in enumerate(zip(queries, query_ids)):
         left = np.flatnonzero(ids != own)
         score = np.zeros(len(left))
         for start in blocks:
@@ -40,7 +40,7 @@ def best_products(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray,
                 stay = score + slack >= reach
                 left, score = left[stay], score[stay]
         best = np.lexsort((ids[left], -score))[:k]
-        out += [(int(own), int(i), int(s)) for i, s in zip(ids[left][best], score[best])]
+        out += [(number, int(i), int(s)) for i, s in zip(ids[left][best], score[best])]
     return out
 
 
@@ -49,11 +49,12 @@ def top_products(vectors: DataFrame, every: int = 100, k: int = 10, scale: int =
     the ``k`` other rows with the highest inner product of ``floor(scale * x)``.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; fewer rows where there are
-    fewer candidates. Of equal scores, the smaller vec_id ranks first. Rows without a vec_id, and
+    fewer candidates. Rows that repeat a vec_id are ranked each on its own. Of equal scores, the smaller vec_id ranks first. Rows without a vec_id, and
     vectors that are null, empty or hold null or non-finite components take no part. Shorter
     vectors count as filled up with zeros.
     """
-    rows = staged(vectors.where("vec_id is not null").select(F.col("vec_id").cast("long"), packed(vectors).alias("x"))
+    rows = staged(vectors.where("vec_id is not null")
+                  .select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long"), packed(vectors).alias("x"))
                   .where("x is not null"), "vectors")
     wanted = F.col("vec_id") % every == 0
     counts = rows.agg(F.count("*").alias("n"), F.count_if(wanted).alias("queries")).first()
@@ -72,8 +73,10 @@ def top_products(vectors: DataFrame, every: int = 100, k: int = 10, scale: int =
             values = np.floor(matrix(x.x) * scale)
             ids = x.vec_id.to_numpy()
             found = best_products(values[asks], ids[asks], values[~asks], ids[~asks], k)
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"], dtype="int64")
+        found = pd.DataFrame(found, columns=["query", "vec_id", "score"], dtype="int64")
+        asking = x[asks].iloc[found["query"]]
+        return pd.DataFrame({"row": asking.row.to_numpy(), "query_id": asking.vec_id.to_numpy(), "vec_id": found.vec_id, "score": found.score})
 
-    found = candidates.unionByName(queries).groupBy("a", "b").applyInPandas(searched, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    found = candidates.unionByName(queries).groupBy("a", "b").applyInPandas(searched, "row long, query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -69,6 +69,14 @@ def test_top_products_equal_brute_force(spark):
     assert top_products(frame.limit(0)).count() == 0
 
 
+def test_queries_that_share_an_id_are_ranked_apart(spark):
+    rows, frame = vectors(spark)
+    twice = frame.where("vec_id = 100").unionByName(frame.where("vec_id < 100 and vec_id > 0"))
+    once = Counter(map(tuple, top_products(twice).collect()))
+    found = Counter(map(tuple, top_products(twice.unionByName(frame.where("vec_id = 100"))).collect()))
+    assert len(once) == 10 and found == once + once
+
+
 def test_longest_fitting_rule_wins(spark):
     rules = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("b.example.org", "", "allow"),
              ("example.org", "/es/", "allow")]
