@@ -43,10 +43,15 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares four fifths of its runs of five words.
 
-    It is the one with the smallest doc_id. Documents without words are in no group and stay.
+    It is one with the smallest doc_id, rows without one coming last. Documents without words are
+    in no group and stay.
     """
-    kept = near_duplicates(docs).where("kept").select(F.struct("doc_id", "text_key").alias("kept")).distinct()
-    return docs.join(kept, (docs["doc_id"].eqNullSafe(kept["kept.doc_id"])) & F.md5(docs["text"]).eqNullSafe(kept["kept.text_key"]), "left_semi")
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    kept = (rows.select("row", "doc.doc_id").join(groups, "row")
+            .groupBy("component_id").agg(F.min_by("row", order).alias("row")).select("row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
