@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from bankmart.llm.byte_bpe import ByteBpe
 from bankmart.llm.documents import word_count
 from bankmart.llm.embedding_duplicates import near_vectors
 from bankmart.llm.licences import find_licences
+from bankmart.llm.merkle import folded, merkle_manifest, row_digest
 from bankmart.llm.near_duplicates import near_duplicates
+from bankmart.llm.periodic_runs import periodic_runs, strongest
 from bankmart.llm.personal_data import KINDS, find_personal_data
 from bankmart.llm.repeated_lines import drop_repeated_lines
+from bankmart.llm.shards import balanced_shards
 from bankmart.llm.source_mix import mix_sources
 from bankmart.llm.top_k_search import top_products
 from bankmart.llm.toxicity import ToxicityModel
@@ -45,6 +50,45 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("copies") * F.col("size")).alias("taken"), "source")
 
 
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards of nearly equal size, each a run of documents in the order of their ids.
+
+    ``law`` names what is equal. ``grown_shard`` is null: one more shard would move every cut.
+    """
+    return balanced_shards(read_source(spark, folder, "documents")).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def periodic_text(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words in ``docs`` ``(doc_id, text)``: how many, the strongest, and digests of
+    them all and of the text without their repeats."""
+    found = docs.select("doc_id", periodic_runs(F.col("text")).alias("x")).select("doc_id", "x.*").withColumn("best", strongest(F.col("runs")))
+    line = lambda run: F.concat_ws(",", run["start"], run["length"], run["period"])
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.call_function("div", 1000 * F.col("best.length"), F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda run: F.concat(line(run), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"))
+
+
+#: What a document's entry in the manifest vouches for.
+MANIFEST_COLUMNS = ["doc_id", "source", "lang", "n_chars", "text"]
+
+
+def verified_documents(docs: DataFrame, received: Mapping[str, Column]) -> DataFrame:
+    """Checks documents against the manifest of a corpus, one tree for each language.
+
+    ``docs`` are the documents of the manifest; ``received`` holds the columns that may have changed
+    since, as expressions over ``docs``. ``folded_root`` is where what was received leads.
+    """
+    leaf, again = row_digest(MANIFEST_COLUMNS), row_digest([received.get(c, F.col(c)).alias(c) for c in MANIFEST_COLUMNS])
+    rows = merkle_manifest(docs.select("doc_id", "lang", leaf.alias("leaf"), again.alias("received")), ["doc_id"], "lang")
+    neighbours = F.array_join(F.transform("path", lambda step: F.substring(step, 2, 64)), "")
+    return (rows.select("doc_id", "leaf", "subroot", "root", F.sha2(neighbours, 256).alias("proof_sha256"),
+                        folded(F.col("received"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without later copies of passages of 50 words or more."""
     return drop_repeated_lines(read_source(spark, folder, "documents")).select(
