@@ -14,7 +14,7 @@ import os
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 import xxhash
 from pyspark.sql import Column, SparkSession
@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 
 #: How the vocabulary's texts are split before merging; no merge crosses a match.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct pre-tokens whose ids a task remembers before it starts anew.
-REMEMBERED = 400_000
+#: Bytes that a task spends on remembering pre-tokens and their ids before it starts anew.
+REMEMBERED = 64_000_000
+#: What Python adds to each remembered pair, roughly.
+_OVERHEAD = 200
 #: Longest pre-token, in characters, that is remembered; longer ones seldom come again.
 REMEMBERED_LENGTH = 64
 _64_BITS = (1 << 64) - 1
@@ -113,7 +115,7 @@ class _Ids(dict):
 
     def __init__(self, ranks: PerfectHash):
         super().__init__()
-        self.find = ranks.find
+        self.find, self.room = ranks.find, REMEMBERED
         # Unions of few bytes are looked up again and again.
         self.find_part = functools.lru_cache(1 << 16)(ranks.find)
 
@@ -122,12 +124,29 @@ class _Ids(dict):
         whole = self.find(piece)
         ids = np.array([whole] if whole is not None else merged(piece, self.find_part), "<u4").tobytes()
         if len(word) <= REMEMBERED_LENGTH:
-            if len(self) >= REMEMBERED:
+            self.room -= len(piece) + len(ids) + _OVERHEAD
+            if self.room < 0:
                 self.clear()
+                self.room = REMEMBERED
             self[word] = ids
         return ids
 
 
+def _encoder(ranks: PerfectHash) -> Callable[[str | None], bytes]:
+    ids, pieces = _Ids(ranks), regex.compile(SPLIT).findall
+    return lambda text: b"".join(map(ids.__getitem__, pieces(text or "")))
+
+
+def _decoder(ranks: PerfectHash) -> Callable[[bytes | None], bytes]:
+    token = ranks.keys.__getitem__
+    return lambda ids: b"".join(map(token, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
+def _converted(values: pa.Array, convert: Callable[[str | bytes | None], bytes]) -> pa.Array:
+    """The values converted one by one: beside both arrays, only one of them takes memory at a time."""
+    return pa.array((convert(x.as_py()) for x in values), pa.binary(), size=len(values))
+
+
 class ByteBpe:
     """Columns with token ids and decoded bytes, for one vocabulary file.
 
@@ -143,22 +162,45 @@ class ByteBpe:
         Names of special tokens are ordinary text."""
         ranks = self._ranks
 
-        @F.pandas_udf("binary")
-        def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            ids, pieces = _Ids(ranks.value), regex.compile(SPLIT).findall
+        @F.arrow_udf("binary")
+        def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encode = _encoder(ranks.value)
             for texts in batches:
-                yield pd.Series([b"".join(map(ids.__getitem__, pieces(x or ""))) for x in texts], dtype=object)
+                yield _converted(texts, encode)
 
         return encoded(text)
 
+    def encode_and_check(self, text: Column) -> Column:
+        """A struct of ``ids``, as ``encode`` gives them, and ``exact``: whether they decode to the text.
+
+        One Python worker does both, where two columns would take one each.
+        """
+        ranks = self._ranks
+
+        @F.arrow_udf("struct<ids binary, exact boolean>")
+        def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encode, decode = _encoder(ranks.value), _decoder(ranks.value)
+            for texts in batches:
+                exact = []
+
+                def encoded(x: str | None) -> bytes:
+                    ids = encode(x)
+                    exact.append(decode(ids) == (x or "").encode())
+                    return ids
+
+                ids = _converted(texts, encoded)
+                yield pa.StructArray.from_arrays([ids, pa.array(exact, pa.bool_())], ["ids", "exact"])
+
+        return checked(text)
+
     def decode(self, ids: Column) -> Column:
         """The bytes that packed ids stand for."""
         ranks = self._ranks
 
-        @F.pandas_udf("binary")
-        def decoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            token = ranks.value.keys.__getitem__
+        @F.arrow_udf("binary")
+        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            decode = _decoder(ranks.value)
             for packed in batches:
-                yield pd.Series([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in packed], dtype=object)
+                yield _converted(packed, decode)
 
         return decoded(ids)

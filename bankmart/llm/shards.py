@@ -25,7 +25,7 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     Rows without a doc_id come first; rows with the same one stand in the order of their texts'
     checksums, so repeated rows are shared out like others. An empty table gives an empty result.
-    Texts are read once and not shuffled.
+    Texts are read twice, first to find the ranges of ids, and not shuffled.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))

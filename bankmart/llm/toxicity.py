@@ -21,6 +21,8 @@ FEATURE_BITS = 18
 #: Labelled texts of either kind that the classifier is fitted on, at most.
 SAMPLE = 3000
 STEPS = 80
+#: Texts whose n-grams are worked on together while fitting.
+LOT = 250
 
 
 def features(text: str | None) -> np.ndarray:
@@ -45,23 +47,28 @@ def fit(texts: list[str | None], toxic: np.ndarray, toxic_share: float) -> tuple
     weights = np.zeros(1 << FEATURE_BITS)
     if toxic.all() or not toxic.any():
         return weights, odds
-    found = [features(text).astype(np.int32) for text in texts]
     counts = np.ones((2, len(weights)))
-    for kind, own in zip(toxic.astype(int), found):
-        counts[kind][own] += 1
+    for kind, text in zip(toxic.astype(int), texts):
+        counts[kind][features(text)] += 1
     ratio = np.log(counts[1] / (toxic.sum() + 2)) - np.log(counts[0] / ((~toxic).sum() + 2))
     # N-grams that both kinds hold about equally often only add noise, and are most of them.
     telling = np.abs(ratio) > 0.7
-    found = [own[telling[own]] for own in found]
-    row, column = np.repeat(np.arange(len(found), dtype=np.int32), [len(own) for own in found]), np.concatenate(found)
-    x = ratio[column]
-    share = toxic.mean()
+    # The n-grams are found again rather than kept, and the texts taken in lots, to bound the memory.
+    lots, share = [], toxic.mean()
+    for k in range(0, len(texts), LOT):
+        found = [(own := features(text))[telling[own]].astype(np.int32) for text in texts[k:k + LOT]]
+        lots.append((slice(k, k + len(found)), np.concatenate(found), np.array([len(own) for own in found])))
     each = np.where(toxic, 0.5 / share, 0.5 / (1 - share)) / len(toxic)
     bias, speed, scale = 0.0, np.zeros(len(weights) + 1), np.zeros(len(weights) + 1)
     for step in range(1, STEPS + 1):  # Adam
-        z = np.bincount(row, weights[column] * x, minlength=len(found)) + bias
-        error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic) * each
-        slope = np.append(np.bincount(column, error[row] * x, minlength=len(weights)) + 1e-5 * weights, error.sum())
+        scaled, slope, errors = weights * ratio, np.zeros(len(weights)), 0.0
+        for lot, column, lengths in lots:
+            row = np.repeat(np.arange(len(lengths)), lengths)
+            z = np.bincount(row, scaled[column], minlength=len(lengths)) + bias
+            error = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic[lot]) * each[lot]
+            slope += np.bincount(column, error[row], minlength=len(weights))
+            errors += error.sum()
+        slope = np.append(slope * ratio + 1e-5 * weights, errors)
         speed, scale = 0.9 * speed + 0.1 * slope, 0.99 * scale + 0.01 * slope ** 2
         move = 0.02 * speed / (1 - 0.9 ** step) / (np.sqrt(scale / (1 - 0.99 ** step)) + 1e-8)
         weights, bias = weights - move[:-1], bias - move[-1]

@@ -18,7 +18,8 @@ def test_ids_equal_those_of_tiktoken(spark):
     bpe = ByteBpe(spark, path)
     frame = spark.createDataFrame(list(enumerate(texts)), "k int, text string")
     frame = frame.select("k", "text", bpe.encode(frame.text).alias("ids"))
-    for r in frame.select("*", bpe.decode(frame.ids).alias("decoded")).collect():
+    for r in frame.select("*", bpe.decode(frame.ids).alias("decoded"), bpe.encode_and_check(frame.text).alias("both")).collect():
+        assert r.both.ids == r.ids and r.both.exact
         expected = known.encode_ordinary(r.text or "")
         assert bytes(r.ids) == b"".join(x.to_bytes(4, "little") for x in expected)
         assert bytes(r.decoded) == (r.text or "").encode()
