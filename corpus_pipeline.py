@@ -64,10 +64,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, packed as unsigned 32-bit integers, and whether they decode to
     its text."""
-    bpe = ByteBpe(spark)
-    rows = docs.select("doc_id", "source", "text", bpe.encode(F.col("text")).alias("ids"))
-    return rows.select("doc_id", "source", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-                       (bpe.decode(F.col("ids")) == F.coalesce("text", F.lit("")).cast("binary")).alias("exact"))
+    rows = docs.select("doc_id", "source", ByteBpe(spark).encode_and_check(F.col("text")).alias("x"))
+    return rows.select("doc_id", "source", (F.length("x.ids") / 4).cast("long").alias("n_tokens"), "x.ids", "x.exact")
 
 
 STAGES = [
