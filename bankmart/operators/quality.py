@@ -91,15 +91,6 @@ def continuity_summary(balances: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_breaks"), F.count_distinct("account_rk").alias("n_accounts"))
 
 
-def correction_counts(balances: DataFrame) -> DataFrame:
-    """``continuity_summary`` and the number of closings that could be corrected instead, from one
-    pass over the balances."""
-    return _chain(balances).agg(
-        F.count_if(_broken_opening()).alias("n_breaks"),
-        F.count_distinct(F.when(_broken_opening(), F.col("account_rk"))).alias("n_accounts"),
-        F.count_if(_broken_closing()).alias("n_closings"))
-
-
 def opening_corrections(balances: DataFrame) -> DataFrame:
     """Proposed openings that trust the previous day's closing."""
     return _breaks(_chain(balances)).select(
@@ -173,25 +164,26 @@ def compare_counts(a: DataFrame, b: DataFrame, a_name: str = "original_rows",
         F.abs(F.col(a_name) - F.col(b_name)).alias("difference"))
 
 
-def check_constraints(df: DataFrame, table_name: str, key: Sequence[str]) -> DataFrame:
-    """Key and not-null report of one table: row count, repeated keys, rows beyond the first
-    of each repeated key, rows with a NULL key column, and ``ok``. One grouping by key, then
-    one aggregate over the per-key counts."""
-    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"),
-                                   F.first(_key_not_null(key)).alias("_ok"))
-    dup = F.col("_ok") & (F.col("_n") > 1)
-    r = per_key.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
-        F.count_if(dup).alias("n_duplicate_keys"),
-        F.coalesce(F.sum(F.when(dup, F.col("_n") - 1)), F.lit(0)).cast("bigint")
-        .alias("n_duplicate_rows"),
-        F.coalesce(F.sum(F.when(~F.col("_ok"), F.col("_n"))), F.lit(0)).cast("bigint")
-        .alias("n_null_key_rows"))
-    return r.select(
-        F.lit(table_name).alias("table_name"), "n_rows", "n_duplicate_keys", "n_duplicate_rows",
-        "n_null_key_rows",
-        ((F.col("n_duplicate_keys") == 0) & (F.col("n_duplicate_rows") == 0)
-         & (F.col("n_null_key_rows") == 0)).alias("ok"))
+def watched_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Adds ``_copy``, which numbers the rows of each key from 1, and ``_keyed``, false where a key
+    column is NULL. ``key_findings`` counts them.
+
+    Rows that are partitioned by the key already, as after a join or grouping by it, stay where they
+    are. Rows with a NULL key are spread by their contents, as there may be very many.
+    """
+    if not key:
+        return df
+    df = df.withColumn("_keyed", _key_not_null(key))
+    spread = df.withColumn("_spread", F.when(~F.col("_keyed"), F.xxhash64(*df.columns)))
+    return spread.withColumn("_copy", F.row_number().over(Window.partitionBy(*key, "_spread").orderBy(F.lit(1)))).drop("_spread")
+
+
+def key_findings(key: Sequence[str]) -> list[Column]:
+    """Aggregates over ``watched_keys``: rows, keys that repeat, rows beyond the first of such a key,
+    and rows with a NULL in the key."""
+    copy, keyed = (F.col("_copy"), F.col("_keyed")) if key else (F.lit(1), F.lit(True))
+    return [F.count(F.lit(1)).alias("n_rows"), F.count_if(keyed & (copy == 2)).alias("n_duplicate_keys"),
+            F.count_if(keyed & (copy > 1)).alias("n_duplicate_rows"), F.count_if(~keyed).alias("n_null_key_rows")]
 
 
 def diff_tables(a: DataFrame, b: DataFrame, keys: Sequence[str], cols: dict[str, str],

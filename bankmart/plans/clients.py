@@ -9,7 +9,7 @@ from bankmart.operators import quality as q
 from bankmart.plans.loading import new_store
 from bankmart.sources.extracts import read_source
 from bankmart.sources.runlog import RunLog
-from bankmart.sources.store import ConstraintViolation, TableStore
+from bankmart.sources.store import TableStore
 
 CLIENT_KEY = ("client_rk", "effective_from_date")
 
@@ -43,17 +43,15 @@ def dedup_client_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_client_versions_in(store: TableStore, log: RunLog, clients: DataFrame) -> dict:
-    """Reports duplicate keys, replaces the client mart with one row per key, verifies that
-    no key repeats and declares the key, so later writes that repeat it are rejected."""
-    before = q.duplicate_keys(clients, CLIENT_KEY).count()
+    """Stores the keys that repeat as table ``client_duplicate_keys``, replaces the client mart with
+    one row per key, verifies that no key repeats and declares the key, so later writes that repeat
+    it are rejected."""
+    before = store.replace("client_duplicate_keys", q.duplicate_keys(clients, CLIENT_KEY))
     store.declare(S.CLIENT)  # the declared key makes every later write check it
     with log.run("client") as run:
-        run.rows = store.replace("client", q.dedup_latest_version(clients, CLIENT_KEY,
-                                                                  "effective_to_date"))
-    after = q.duplicate_keys(store.read("client"), CLIENT_KEY).count()
-    if after:
-        raise ConstraintViolation(f"client: {after} keys still repeat")
-    return {"duplicate_keys_before": before, "duplicate_keys_after": after}
+        # The write itself counts repeated keys and is refused if there are any.
+        run.rows = store.replace("client", q.dedup_latest_version(clients, CLIENT_KEY, "effective_to_date"))
+    return {"duplicate_keys_before": before, "duplicate_keys_after": 0}
 
 
 def clean_client_versions(spark: SparkSession, folder: str, root: str | None = None
@@ -64,14 +62,19 @@ def clean_client_versions(spark: SparkSession, folder: str, root: str | None = N
     return store.read("client")
 
 
-def check_table_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Key and not-null report of each keyed source table."""
-    parts = [q.check_constraints(read_source(spark, folder, t), t, k)
-             for t, k in SOURCE_KEYS.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def check_table_constraints(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Takes each keyed source table into the store if no key repeats or is NULL, and reports what
+    was found. A table that is not ``ok`` is refused."""
+    store, log = new_store(spark, root)
+    report = []
+    for name, key in SOURCE_KEYS.items():
+        store.declare(S.TableSpec(name, S.SOURCE_SPECS[name].columns, key))
+        found = store.offer(name, read_source(spark, folder, name))
+        report.append((name, *(found[c] for c in ("n_rows", "n_duplicate_keys", "n_duplicate_rows", "n_null_key_rows", "ok"))))
+        if not found["ok"]:
+            log.skipped(name, f"refused: {found}")
+    return spark.createDataFrame(report, "table_name string, n_rows long, n_duplicate_keys long, n_duplicate_rows long, "
+                                         "n_null_key_rows long, ok boolean")
 
 
 def overlapping_account_versions(spark: SparkSession, folder: str) -> DataFrame:

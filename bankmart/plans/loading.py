@@ -125,16 +125,17 @@ def load_ledger_accounts_into(store: TableStore, log: RunLog, extract: DataFrame
     return load_table(store, log, spec, extract, "upsert", required=spec.key, prepare=cut)
 
 
-def typed_extract(raw: DataFrame, spec: S.TableSpec) -> DataFrame:
+def typed_extract(raw: DataFrame, spec: S.TableSpec, text: Callable[[str], Column] = blank_to_null) -> DataFrame:
     """Text columns read by the types of ``spec``; columns that it lacks are dropped.
 
-    Dates and numbers may be in any layout that the extracts use, and blank text is NULL. A value
-    that does not convert fails the job that reads it.
+    Dates and numbers may be in any layout that the extracts use. ``text`` says how a text column is
+    taken over; by default, blank text is NULL. A value that does not convert fails the job that
+    reads it.
     """
     def typed(name: str) -> Column:
         kind = spec.type_of(name)
         if isinstance(kind, StringType):
-            return blank_to_null(name)
+            return text(name)
         value = parse_date_text(name) if isinstance(kind, DateType) else parse_number(name, kind.simpleString())
         wrong = F.concat(F.lit(f"{spec.name}.{name} is no {kind.simpleString()}: "), F.col(name))
         return F.when(value.isNull() & blank_to_null(name).isNotNull(), F.raise_error(wrong)).otherwise(value)
@@ -153,16 +154,44 @@ def column_profile(table: DataFrame, name: str, columns: Sequence[str]) -> DataF
 
 
 def load_ledger_files(store: TableStore, log: RunLog, files: dict[str, Sequence[str]]) -> DataFrame:
-    """Loads headed CSV extracts into the ledger's tables and profiles the loaded columns.
+    """Loads headed CSV extracts into the ledger's tables; see ``load_files``."""
+    # Opening balances come as raw text and have a load that parses and quarantines it.
+    return load_files(store, log, files, {
+        name: (spec, load, (lambda raw: raw) if spec is S.FT_BALANCE_F else functools.partial(typed_extract, spec=spec))
+        for name, (spec, load) in LEDGER_LOADS.items()})
+
+
+def load_loan_files(store: TableStore, log: RunLog, files: dict[str, Sequence[str]]) -> DataFrame:
+    """Loads headed CSV extracts of deals, products and currencies by their keys; see ``load_files``.
+
+    Names are free text: they may hold line breaks, separators and quotes, and stay as they are,
+    blanks included. Only empty text is NULL.
+    """
+    def text(name: str) -> Column:
+        return F.nullif(F.col(name), F.lit(""))
+    return load_files(store, log, files, {
+        spec.name: (spec, functools.partial(_upsert_extract, spec=spec), functools.partial(typed_extract, spec=spec, text=text))
+        for spec in (S.DEAL_INFO, S.PRODUCT, S.DICT_CURRENCY)})
+
+
+def _upsert_extract(store: TableStore, log: RunLog, extract: DataFrame, spec: S.TableSpec) -> DataFrame:
+    return upsert_into(store, log, spec, extract)
+
+
+def load_files(store: TableStore, log: RunLog, files: dict[str, Sequence[str]],
+               loads: dict[str, tuple[S.TableSpec, Callable, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Loads headed CSV extracts and profiles the loaded columns.
+
+    ``loads`` gives each table its spec, its load and how its text becomes the load's input.
 
     ``files`` lists each table's files, or folders of them, earliest first. Missing tables are
     created and existing ones kept. A missing file is logged and skipped. A table whose load
     fails keeps its old rows; the other tables are still loaded before ``LoadError`` is raised.
     """
-    create_tables(store, [spec for spec, _ in LEDGER_LOADS.values()])
+    create_tables(store, [spec for spec, _, _ in loads.values()])
     spark, shared, profiles, failed = store.spark, SharedFiles(store.spark), [], []
     for name, paths in files.items():
-        spec, load = LEDGER_LOADS[name]
+        spec, load, typed = loads[name]
         found = []
         for path in paths:
             parts = shared.data_files(path)
@@ -174,8 +203,7 @@ def load_ledger_files(store: TableStore, log: RunLog, files: dict[str, Sequence[
         raw = csv.read_extract(spark, csv.profile_csv_files(spark, found), positions=True).drop("file_name")
         columns = [c for c in spec.names if c in raw.columns]
         try:
-            # Opening balances come as raw text and have a load that parses and quarantines it.
-            table = load(store, log, raw if spec is S.FT_BALANCE_F else typed_extract(raw, spec))
+            table = load(store, log, typed(raw))
         except (LoadError, ConstraintViolation, PySparkException) as e:
             failed.append(f"{name}: {e}")
             continue

@@ -83,26 +83,30 @@ def loan_mart_profile(spark: SparkSession, folder: str) -> DataFrame:
     return mart_profile(loan_holiday_mart(spark, folder))
 
 
-def restore_loan_holiday_mart_in(store: TableStore, log: RunLog, folder: str) -> dict:
-    """Reloads deals and products, rebuilds the mart in full and measures coverage before and
-    after. Returns the reports; the mart is in ``store``."""
+def restore_loan_holiday_mart_in(store: TableStore, log: RunLog, folder: str) -> None:
+    """Reloads deals and products and rebuilds the mart in full.
+
+    Coverage is stored beside the mart, for the time before and after: ``<mart>_sources`` and
+    ``<mart>_profile``, each with a column ``moment``, and ``<mart>_missing_days``.
+    """
     spark = store.spark
     store.declare(S.LOAN_HOLIDAY_INFO, MART)
     holidays = read_source(spark, folder, "loan_holiday")
-    reports = {
-        "sources_before": sources_coverage(read_source(spark, folder, "deal_info"), holidays,
-                                           read_source(spark, folder, "product")).collect(),
-        "mart_before": mart_profile(store.read(MART)).collect(),
-    }
+
+    def measured(moment: str, deals: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return tuple(spark.createDataFrame(df.collect(), df.schema).withColumn("moment", F.lit(moment))  # few rows, as they are now
+                     for df in (sources_coverage(deals, holidays, products), mart_profile(store.read(MART))))
+
+    before = measured("before", *(read_source(spark, folder, n) for n in ("deal_info", "product")))
+    for name, report in zip(("sources", "profile"), before):
+        store.replace(f"{MART}_{name}", report)
     deals = reload_into(store, log, S.DEAL_INFO, read_positioned(spark, folder, "deal_info"))
     products = reload_into(store, log, S.PRODUCT, read_positioned(spark, folder, "product"))
     with log.run(MART) as run:
         run.rows = store.replace(MART, ops.loan_holiday_mart(deals, holidays, products))
-    mart = store.read(MART)
-    reports["sources_after"] = sources_coverage(deals, holidays, products).collect()
-    reports["mart_after"] = mart_profile(mart).collect()
-    reports["missing_days"] = mart_missing_dates(mart).count()
-    return reports
+    for name, first, report in zip(("sources", "profile"), before, measured("after", deals, products)):
+        store.replace(f"{MART}_{name}", first.unionByName(report))
+    store.replace(f"{MART}_missing_days", mart_missing_dates(store.read(MART)))
 
 
 def restore_loan_holiday_mart(spark: SparkSession, folder: str, root: str | None = None
@@ -156,35 +160,54 @@ def closing_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return q.closing_corrections(read_source(spark, folder, "account_balance"))
 
 
-def repair_openings(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole balance table with every broken opening replaced by the previous closing."""
-    return q.repair_openings(read_source(spark, folder, "account_balance"))
+def balances_in(store: TableStore, balances: DataFrame) -> None:
+    """Takes the source balances into the store as they come, repeated rows included."""
+    store.declare(S.TableSpec("account_balance", S.ACCOUNT_BALANCE.columns))
+    store.replace("account_balance", balances)
+
+
+def repair_openings_in(store: TableStore, log: RunLog) -> int:
+    """Sets every broken opening of the stored ``account_balance`` to the previous closing, in place.
+    Returns the number of rows changed."""
+    with log.run("account_balance") as run:
+        run.rows = store.update_from("account_balance", q.repair_openings(store.read("account_balance")),
+                                     list(q.BALANCE_KEY), ["account_in_sum"])
+    return run.rows
+
+
+def repair_openings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The whole balance table, each row once, after its broken openings were replaced in place."""
+    store, log = new_store(spark, root)
+    balances_in(store, read_source(spark, folder, "account_balance"))
+    repair_openings_in(store, log)
+    return store.read("account_balance").distinct()
 
 
 def repair_balance_mart_in(store: TableStore, log: RunLog, accounts: DataFrame,
                            dictionary: DataFrame) -> dict:
-    """Measures breaks in the stored ``account_balance``, repairs its openings in place, always
-    rebuilds the balance-turnover mart and verifies it. Returns the reports."""
+    """Stores the corrections that the stored ``account_balance`` calls for, repairs its openings in
+    place, always rebuilds the balance-turnover mart and counts the breaks left in it.
+
+    The corrections are tables ``opening_corrections`` and ``closing_corrections``; the latter are
+    never applied. Returns the numbers of breaks and accounts before and after.
+    """
     store.declare(S.ACCOUNT_BALANCE_TURNOVER, BALANCE_MART)
     src = store.read("account_balance")
-    reports = {"before": q.correction_counts(src).first().asDict()}
-    with log.run("account_balance") as run:
-        run.rows = store.update_from("account_balance", q.repair_openings(src),
-                                     list(q.BALANCE_KEY), ["account_in_sum"])
+    store.replace("opening_corrections", q.opening_corrections(src))
+    store.replace("closing_corrections", q.closing_corrections(src))
+    before = store.read("opening_corrections").agg(
+        F.count("*").alias("n_breaks"), F.count_distinct("account_rk").alias("n_accounts")).first().asDict()
+    repair_openings_in(store, log)
     with log.run(BALANCE_MART) as run:
         mart = ops.balance_turnover_mart(accounts, store.read("account_balance"), dictionary)
         run.rows = store.replace(BALANCE_MART, mart)
-    rebuilt = store.read(BALANCE_MART)
-    reports["after"] = q.continuity_summary(rebuilt).first().asDict()
-    return reports
+    return {"before": before, "after": q.continuity_summary(store.read(BALANCE_MART)).first().asDict()}
 
 
 def repair_balance_mart(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Measure chain breaks, repair the source balances, rebuild the mart and verify it."""
     store, log = new_store(spark, root)
-    # The stored source keeps its repeated rows, so it is declared without a key.
-    store.declare(S.TableSpec("account_balance", S.ACCOUNT_BALANCE.columns))
-    store.replace("account_balance", read_source(spark, folder, "account_balance"))
+    balances_in(store, read_source(spark, folder, "account_balance"))
     repair_balance_mart_in(store, log, read_source(spark, folder, "rd_account"),
                            read_source(spark, folder, "dict_currency"))
     return store.read(BALANCE_MART)

@@ -150,10 +150,10 @@ def balance_mart_profile(spark: SparkSession, folder: str, root: str | None = No
 
 def publish_trial_balance_in(store: TableStore, log: RunLog, accounts: DataFrame,
                              ledger: DataFrame, report_date: str | dt.date = REPORT_DATE
-                             ) -> tuple[DataFrame, dict]:
-    """Computes Form 101 from the stored marts, replaces its period in the report table after
-    the key and not-null check, and profiles the table. Returns the period's rows and the
-    profile."""
+                             ) -> DataFrame:
+    """Computes Form 101 from the stored marts and replaces its period in the report table after
+    the key and not-null check. The whole table's row count and date range are stored as
+    ``<report>_profile``. Returns the period's rows."""
     declare_marts(store)
     lo, hi = report_period(report_date)
     with log.run(REPORT) as run:
@@ -161,10 +161,9 @@ def publish_trial_balance_in(store: TableStore, log: RunLog, accounts: DataFrame
                                    [report_date])
         run.rows = store.replace_slices(REPORT, report, [(lo, hi)])
     table = store.read(REPORT)
-    profile = table.agg(F.count(F.lit(1)).alias("n_rows"), F.min("from_date").alias("first"),
-                        F.max("from_date").alias("last")).first().asDict()
-    written = table.filter((F.col("from_date") == F.lit(lo)) & (F.col("to_date") == F.lit(hi)))
-    return written, profile
+    store.replace(f"{REPORT}_profile", table.agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min("from_date").alias("first_date"), F.max("from_date").alias("last_date")))
+    return table.filter((F.col("from_date") == F.lit(lo)) & (F.col("to_date") == F.lit(hi)))
 
 
 def publish_trial_balance(spark: SparkSession, folder: str, root: str | None = None
@@ -174,7 +173,7 @@ def publish_trial_balance(spark: SparkSession, folder: str, root: str | None = N
     s = ledger_sources(spark, folder)
     lo, hi = report_period(REPORT_DATE)
     backfill_marts_in(store, log, s, RANGE_START, hi)
-    written, _ = publish_trial_balance_in(store, log, s.accounts, s.ledger, REPORT_DATE)
+    written = publish_trial_balance_in(store, log, s.accounts, s.ledger, REPORT_DATE)
     return written.select("from_date", "to_date", "chapter", "ledger_account", "characteristic",
                           "balance_in_rub", "balance_in_total", "turn_deb_total",
                           "turn_cre_total", "balance_out_rub", "balance_out_total")

@@ -23,13 +23,21 @@ REFERENCES = (
 def _key(table: str, column: str) -> Column:
     """The key as text, alike on both sides of a reference."""
     if (table, column) == ("md_account_d", "account_number"):
-        return F.left(F.col(column), F.lit(5))
+        # The chart holds whole numbers, so 01020 refers to 1020.
+        return F.coalesce(_shown(table, column).try_cast("int").cast("string"), _shown(table, column))
     if (table, column) == ("ft_balance_f", "account_rk"):
         text = F.trim(F.col(column))
         return F.coalesce(text.try_cast("long").cast("string"), F.nullif(text, F.lit("")))
     return F.col(column).cast("string")
 
 
+def _shown(table: str, column: str) -> Column:
+    """The key as the referring table writes it."""
+    if (table, column) == ("md_account_d", "account_number"):
+        return F.left(F.col(column), F.lit(5))
+    return _key(table, column)
+
+
 def missing_references(spark: SparkSession, folder: str) -> DataFrame:
     """One row per reference and missing key, with the number of rows that use it.
 
@@ -37,10 +45,10 @@ def missing_references(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = None
     for table, column, target, target_column in REFERENCES:
-        used = (read_source(spark, folder, table).select(_key(table, column).alias("missing_key"))
-                .where("missing_key is not null").groupBy("missing_key").agg(F.count("*").alias("n_rows")))
-        known = read_source(spark, folder, target).select(_key(target, target_column).alias("missing_key")).distinct()
-        missing = used.join(known, "missing_key", "left_anti").select(
+        used = (read_source(spark, folder, table).select(_key(table, column).alias("key"), _shown(table, column).alias("missing_key"))
+                .where("key is not null").groupBy("key", "missing_key").agg(F.count("*").alias("n_rows")))
+        known = read_source(spark, folder, target).select(_key(target, target_column).alias("key")).distinct()
+        missing = used.join(known, "key", "left_anti").select(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "missing_key", "n_rows")
         out = missing if out is None else out.union(missing)
     return out

@@ -5,7 +5,8 @@ visible only when a commit marker is added after its checks pass, so readers see
 the new contents, never a half-written or failed write. Nothing is deleted: a failed write
 leaves an uncommitted version that readers ignore, and superseded versions stay as history.
 
-Full replacement (``replace``) writes a new version. Date-partitioned marts are replaced one
+Full replacement (``replace``) writes a new version and checks its key and not-null rules on the
+way: the figures are gathered while the rows are written, not by reading them again. Date-partitioned marts are replaced one
 slice at a time (``replace_slices``): the new rows are staged and checked, then copied into
 the current version with dynamic partition overwrite, which swaps each partition folder at
 job commit; a requested slice with no new rows is overwritten with an empty one.
@@ -20,11 +21,11 @@ import datetime as dt
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bankmart.operators.quality import check_constraints
+from bankmart.operators.quality import key_findings, watched_keys
 from bankmart.schemas import TableSpec
 from bankmart.sources.files import SharedFiles
 
@@ -216,16 +217,33 @@ class TableStore:
         self._conform(name, df, rebalance=False).write.parquet(stage)
         return self._read_path(name, stage)
 
-    def replace(self, name: str, df: DataFrame) -> int:
-        """Replaces the whole table: writes a new version, checks it, then commits it.
+    def offer(self, name: str, df: DataFrame) -> dict:
+        """Writes a new version of the whole table and commits it only if its rows keep the declared
+        key and not-null rules; else the old contents stay current.
 
-        On a failed check the old contents stay current and ``ConstraintViolation`` is raised.
-        Returns the number of rows written.
+        Returns ``ok`` and what was found: ``n_rows``, ``n_duplicate_keys``, ``n_duplicate_rows`` (rows
+        beyond the first of such a key), ``n_null_key_rows`` and ``null_<column>`` for each other
+        not-null column. All are counted while the rows are written.
         """
-        path = self._write_version(name, self._conform(name, df))
-        r = self.check(name, self._read_path(name, path))
-        self._fs.touch(f"{path}/{COMMIT_MARKER}")
-        return int(r["n_rows"])
+        s, seen = self.spec(name), Observation()
+        key = list(s.key) if s else []
+        required = [c for c in (s.not_null if s else ()) if c not in key]
+        rows = watched_keys(self._conform(name, df, rebalance=False), key)
+        if s and s.partition_by:
+            rows = rows.hint("rebalance", *s.partition_by)
+        # Observed last, in the tasks that write: a repeated task of an earlier stage would count twice.
+        rows = rows.observe(seen, *key_findings(key), *(F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in required))
+        path = self._write_version(name, rows.select(*(self._schema(name).names if s else df.columns)))
+        found = dict(seen.get)
+        found["ok"] = not any(n for finding, n in found.items() if finding != "n_rows")
+        if found["ok"]:
+            self._fs.touch(f"{path}/{COMMIT_MARKER}")
+        return found
+
+    def replace(self, name: str, df: DataFrame) -> int:
+        """Replaces the whole table, as ``offer`` does, and raises ``ConstraintViolation`` if that is
+        refused. Returns the number of rows written."""
+        return int(self._verdict(name, self.offer(name, df))["n_rows"])
 
     def create(self, name: str, spec: TableSpec | None = None) -> None:
         """Creates an empty table if it does not exist (existing data is kept)."""
@@ -326,9 +344,9 @@ class TableStore:
         merged = j.select(*[
             (F.when(hit, F.col(f"_c_{x}")).otherwise(F.col(x)) if x in cols else F.col(x)).alias(x)
             for x in current.columns], changed.alias("_changed"))
-        n_changed = merged.filter("_changed").count()
-        self.replace(name, merged.drop("_changed"))
-        return n_changed
+        seen = Observation()
+        self.replace(name, merged.observe(seen, F.count_if("_changed").alias("n")).drop("_changed"))
+        return seen.get["n"]
 
 
 def create_tables(store: TableStore, specs: Iterable[TableSpec]) -> None:
