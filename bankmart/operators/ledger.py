@@ -154,13 +154,14 @@ def unconverted_turnover(postings: DataFrame, accounts: DataFrame, rates: DataFr
     per_day = (foreign.join(known, same_currency & (F.col("on_date") == F.col("_rate_day")), "left_anti")
                .groupBy("on_date", "currency_rk")
                .agg(F.count(F.lit(1)).alias("n_accounts"), *[money_sum(c).alias(c) for c in amounts]))
-    last = (per_day.join(known, same_currency & (F.col("_rate_day") < F.col("on_date")), "left")
-            .groupBy("on_date", "currency_rk", "n_accounts", *amounts)
-            .agg(F.max(F.when(F.col("_rate_day").isNotNull(), F.struct("_rate_day", "_rate"))).alias("last")))
-    missing = (F.col("last._rate") - F.lit(1)).cast(RATE)
+    # A rate stands until the next one; none of these days has one of its own.
+    standing = known.select(F.col("_rate_cur").alias("currency_rk"), F.col("_rate_day").alias("last_rate_date"),
+                            F.col("_rate").alias("last_rate"), F.lit(dt.date(9999, 12, 30)).alias("until"))
+    last = point_in_time_lookup(per_day, standing, "currency_rk", "on_date", ["last_rate"], "last_rate_date", "until",
+                                carry=("n_accounts", *amounts))
+    missing = (F.col("last_rate") - F.lit(1)).cast(RATE)
     return last.select(
-        "on_date", "currency_rk", "n_accounts", *amounts,
-        F.col("last._rate_day").alias("last_rate_date"), F.col("last._rate").alias("last_rate"),
+        "on_date", "currency_rk", "n_accounts", *amounts, "last_rate_date", "last_rate",
         F.round(F.col("credit_amount") * missing, 8).cast(MONEY).alias("credit_gap_rub"),
         F.round(F.col("debet_amount") * missing, 8).cast(MONEY).alias("debet_gap_rub"))
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankmart import schemas as S
 from bankmart.operators import quality as q
+from bankmart.operators.temporal import without_overlaps
 from bankmart.plans.loading import new_store
 from bankmart.sources.extracts import read_source
 from bankmart.sources.runlog import RunLog
-from bankmart.sources.store import TableStore
+from bankmart.sources.store import ConstraintViolation, TableStore
 
 CLIENT_KEY = ("client_rk", "effective_from_date")
 
@@ -82,6 +83,32 @@ def overlapping_account_versions(spark: SparkSession, folder: str) -> DataFrame:
     return q.overlapping_versions(read_source(spark, folder, "md_account_d"))
 
 
+ACCOUNT_ATTRIBUTES = ("account_number", "char_type", "currency_rk", "currency_code")
+
+
+def clean_account_versions_in(store: TableStore, log: RunLog, versions: DataFrame) -> None:
+    """Replaces the account dimension by one in which each account has at most one version a day.
+
+    The overlaps found are stored as ``md_account_d_overlaps``. The new versions are written beside
+    the dimension first; if any still overlap, ``ConstraintViolation`` is raised and it stays.
+    """
+    store.replace("md_account_d_overlaps", q.overlapping_versions(versions))
+    store.declare(S.MD_ACCOUNT_D)
+    with log.run("md_account_d") as run:
+        store.replace("md_account_d_cleaned", without_overlaps(versions, "account_rk", ACCOUNT_ATTRIBUTES))
+        cleaned = store.read("md_account_d_cleaned")
+        if not q.overlapping_versions(cleaned).isEmpty():
+            raise ConstraintViolation("md_account_d: versions still overlap")
+        run.rows = store.replace("md_account_d", cleaned)
+
+
+def clean_account_versions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The account dimension without overlaps, each day's attributes as before."""
+    store, log = new_store(spark, root)
+    clean_account_versions_in(store, log, read_source(spark, folder, "md_account_d"))
+    return store.read("md_account_d")
+
+
 # --- reference SQL (DuckDB, tables as views under their names) ---------------------------------
 
 # Client keys occurring more than once.

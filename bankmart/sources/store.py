@@ -315,19 +315,41 @@ class TableStore:
     def upsert(self, name: str, updates: DataFrame, keys: Sequence[str]) -> int:
         """Merges ``updates`` by ``keys``: new keys are inserted; for existing keys the columns
         the batch supplies are overwritten, NULLs included, and the others keep their values.
-        ``updates`` must be unique on ``keys``. Returns the table's row count afterwards."""
-        current = self.read(name) if (self.exists(name) or self.spec(name)) else None
-        if current is None:
+        ``updates`` must be unique on ``keys``. If these include the partition columns, files of other
+        partitions stay as they are. Returns the table's row count afterwards."""
+        s = self.spec(name)
+        if s is None and not self.exists(name):
             return self.replace(name, updates)
+        if s and s.partition_by and set(s.partition_by) <= set(keys):
+            return self._upsert_partitions(name, updates, keys)
+        return self.replace(name, self._merged(self.read(name), updates, keys))
+
+    def _upsert_partitions(self, name: str, updates: DataFrame, keys: Sequence[str]) -> int:
+        """An upsert whose key holds the partition columns: a row never leaves its partition, so only
+        the partitions that ``updates`` names are read and written."""
+        cols = list(self.spec(name).partition_by)
+        stage = f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        updates.write.parquet(stage)
+        updates = self.spark.read.schema(updates.schema).parquet(stage)
+        touched = updates.select(*cols).distinct()
+        slices = [tuple(r) for r in touched.collect()]  # a row per partition
+        if any(v is None for values in slices for v in values):
+            raise ConstraintViolation(f"{name}: rows with a NULL key on {', '.join(cols)}")
+        current = self.read(name)
+        for k, c in enumerate(cols):  # literals, so that other partitions are not even listed
+            current = current.filter(F.col(c).isin(sorted({values[k] for values in slices})))
+        self.replace_slices(name, self._merged(current.join(touched, cols, "left_semi"), updates, keys), slices)
+        return self.read(name).count()
+
+    def _merged(self, current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
         supplied = [c for c in updates.columns if c not in keys]
         u = updates.select(*keys, *[F.col(c).alias(f"_u_{c}") for c in supplied],
                            F.lit(True).alias("_u_hit"))
         j = current.join(u, list(keys), "full")
         hit = F.coalesce(F.col("_u_hit"), F.lit(False))
-        merged = j.select(*[
+        return j.select(*[
             (F.when(hit, F.col(f"_u_{c}")).otherwise(F.col(c)) if c in supplied else F.col(c))
             .alias(c) for c in current.columns])
-        return self.replace(name, merged)
 
     def update_from(self, name: str, changes: DataFrame, keys: Sequence[str],
                     cols: Sequence[str]) -> int:
