@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bankmart.llm.merkle import folded, merkle_manifest, places, row_digest
+from bankmart.llm.queries import document_shards
 from bankmart.llm.shards import balanced_shards, write_shards
 
 DOCS = "doc_id long, text string, shard string, place int"
@@ -96,3 +97,9 @@ def test_shards_are_equal_runs_of_documents(spark, store_root):
     assigned = write_shards(own, f"{store_root}/shards", 4)
     written = spark.read.parquet(f"{store_root}/shards")
     assert written.join(assigned, ["doc_id", "shard", "slot"]).count() == own.count() == written.count()
+
+
+def test_sharding_query_names_its_law(spark, data_dir):
+    found = document_shards(spark, f"{data_dir}/sf0.001")
+    assert found.columns == ["doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"]
+    assert {(r.law, r.grown_shard) for r in found.collect()} == {("bytes", None)}
