@@ -5,6 +5,11 @@ revealed by what stands beside it, such as a name that only ever occurs next to
 much a term tells about an entity is their pointwise mutual information over the whole corpus, as
 a share of the entity's own information content. Terms above the threshold count as personal data
 wherever they occur.
+
+An entity may be seen only once, and so may the words beside it. Their mutual information is then
+estimated with care instead of being left out: each different document is one observation, copies
+of a document, exact or near, are no further ones, and every term counts as seen half a time more
+elsewhere.
 """
 
 from __future__ import annotations
@@ -28,10 +33,11 @@ from bankmart.llm.words import located_words
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Words on either side of an entity that count as beside it.
 WINDOW = 5
-#: Different documents in which a term must stand beside an entity. Copies, exact or near, of a
-#: whole document are no further evidence and count as one.
-DOCUMENTS = 3
+#: Share of an entity's information that a term may give away.
 DISCLOSURE = 0.95
+#: How often a term counts as seen elsewhere besides the times it was. The fewer documents speak
+#: for a pair of term and entity, the more this lowers what the term is taken to tell.
+DOUBT = 0.5
 
 _LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -158,11 +164,11 @@ def _term_places(docs: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _originals(docs: DataFrame, observed: DataFrame) -> DataFrame:
-    """The texts with an entity that enough texts share: ``text_key`` and ``original``, which is
+    """The texts that share an entity with another text: ``text_key`` and ``original``, which is
     the same for all near copies of a text."""
     holders = staged(observed.select(*DOC, F.explode("x.spans.entity").alias("entity"))
                      .groupBy("entity", "text_key").agg(F.min("doc").alias("doc")), "holders")
-    shared = holders.groupBy("entity").count().where(F.col("count") >= DOCUMENTS)
+    shared = holders.groupBy("entity").count().where("count > 1")
     wanted = staged(holders.join(shared, "entity", "left_semi").groupBy("text_key").agg(F.min("doc").alias("doc")), "shared")
     if wanted.isEmpty():
         return wanted.select("text_key", F.col("text_key").alias("original"))
@@ -172,13 +178,17 @@ def _originals(docs: DataFrame, observed: DataFrame) -> DataFrame:
 
 
 def disclosing_terms(docs: DataFrame, observed: DataFrame) -> DataFrame:
-    """Terms that give an entity away: ``term`` (a word's hash)."""
+    """Terms that give an entity away: ``term`` (a word's hash).
+
+    Of the times a term is seen, the share beside the entity is ``both / n_term``. Seen in
+    ``documents`` different documents, it is taken as that many of ``documents * n_term / both +
+    DOUBT`` observations.
+    """
     seen = observed.select("x.*")
     together = (observed.select("text_key", F.inline("x.beside")).groupBy("entity", "term", "text_key").count()
-                .join(_originals(docs, observed), "text_key")
-                .groupBy("entity", "term", "original").agg(F.sum("count").alias("count"))
-                .groupBy("entity", "term").agg(F.sum("count").alias("both"), F.count("*").alias("documents"))
-                .where(F.col("documents") >= DOCUMENTS))
+                .join(_originals(docs, observed), "text_key", "left")
+                .groupBy("entity", "term", F.coalesce("original", "text_key").alias("original")).agg(F.sum("count").alias("count"))
+                .groupBy("entity", "term").agg(F.sum("count").alias("both"), F.count("*").alias("documents")))
     often = seen.select(F.inline("spans")).groupBy("entity").agg(F.count("*").alias("n_entity"))
     pairs = staged(together.join(often, "entity"), "pairs")
     if pairs.isEmpty():
@@ -186,7 +196,8 @@ def disclosing_terms(docs: DataFrame, observed: DataFrame) -> DataFrame:
     counts = _term_counts(docs, pairs)
     words = F.lit(float(seen.agg(F.sum("n_words")).first()[0]))
     information = F.log2(words / F.col("n_entity"))
-    mutual = F.log2(words * F.col("both") / (F.col("n_entity") * F.col("n_term")))
+    share = F.col("documents") / (F.col("documents") * F.col("n_term") / F.col("both") + DOUBT)
+    mutual = F.log2(words * share / F.col("n_entity"))
     return staged(pairs.join(counts, "term").where(mutual >= DISCLOSURE * information).select("term").distinct(), "terms")
 
 

@@ -198,6 +198,38 @@ def test_terms_in_a_fixed_contact_block(spark):
     assert spans[90] == [(4, "term", 7)] and spans[91] == []
 
 
+def test_terms_beside_rare_entities_equal_brute_force(spark):
+    """Made-up numbers, seen once to four times, beside made-up names that also stand elsewhere."""
+    texts = []
+    for k in range(40):
+        number, name = f"+1 555 010 {1000 + k // 4 if k % 3 else 5000 + k}", f"Name{k // 4 if k % 3 else 100 + k}"
+        texts.append((k, " ".join([*prose(k, 60), name, number, *prose(k + 50, 60)])))
+    texts += [(100 + k, " ".join([*prose(100 + k, 80), f"Name{k}", *prose(200 + k, 80)])) for k in range(8)]
+    words, near, seen_in, often = Counter(), Counter(), {}, Counter()
+    for k, text in texts:
+        number = re.search(r"\+1 555 010 [0-9]+", text)
+        before, after = text[:number.start()].lower().split() if number else text.lower().split(), []
+        if number:
+            after = text[number.end():].lower().split()
+            often[number[0]] += 1
+            for term in {*before[-5:], *after[:5]}:
+                near[term, number[0]] += 1
+                seen_in.setdefault((term, number[0]), set()).add(k)
+        words.update(before + after + (number[0].split() if number else []))
+    total, terms = sum(words.values()), set()
+    for (term, number), both in near.items():
+        documents = len(seen_in[term, number])
+        share = documents / (documents * words[term] / both + 0.5)
+        if math.log2(total * share / often[number]) >= 0.95 * math.log2(total / often[number]):
+            terms.add(term)
+    once = {term for (term, number), both in near.items() if often[number] == 1}
+    assert {"name0", "name100"} & terms == {"name100"} and terms & once and once - terms
+    for row in find_personal_data(table(spark, texts)).select("doc_id", "spans").collect():
+        text = dict(texts)[row.doc_id]
+        got = [(x.start, x.end) for x in row.spans if x.kind == "term"]
+        assert got == [x.span() for x in re.finditer(r"\S+", text) if x[0].lower() in terms]
+
+
 def test_empty_tables(spark):
     docs = table(spark, [])
     labels = spark.createDataFrame([], "doc_id long, toxic int")
