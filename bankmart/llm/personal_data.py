@@ -38,6 +38,8 @@ DISCLOSURE = 0.95
 #: How often a term counts as seen elsewhere besides the times it was. The fewer documents speak
 #: for a pair of term and entity, the more this lowers what the term is taken to tell.
 DOUBT = 0.5
+#: Words that a task counts together.
+LOT = 1 << 21
 
 _LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -124,19 +126,25 @@ def _marked(terms: DataFrame) -> np.ndarray:
     return marks
 
 
-def _term_counts(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """How often each word that may be one of ``terms`` occurs: ``term`` and ``n``, summed over
-    the texts that a task reads together before anything is shuffled."""
-    marks = docs.sparkSession.sparkContext.broadcast(_marked(terms))
-
+def _word_counts(docs: DataFrame) -> DataFrame:
+    """How often each word occurs: ``term`` (its hash) and ``n_term``. A task adds up the words of
+    ``LOT`` or more before it hands them on, so it holds no more than that and one text."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lot, size = [], 0
+
+        def summed() -> pa.RecordBatch:
+            found, n = np.unique(np.concatenate([np.empty(0, np.uint64), *lot]), return_counts=True)
+            lot.clear()
+            return pa.RecordBatch.from_pydict({"term": found.view(np.int64), "n": n})
+
         for batch in batches:
-            words = [np.empty(0, np.uint64)]
             for text in batch.column(0):
-                own = located_words(text.as_py())[0]
-                words.append(own[marks.value[own & np.uint64(len(marks.value) - 1)]])
-            found, n = np.unique(np.concatenate(words), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"term": found.view(np.int64), "n": n})
+                lot.append(located_words(text.as_py())[0])
+                size += len(lot[-1])
+                if size >= LOT:
+                    yield summed()
+                    size = 0
+        yield summed()
 
     return docs.select("text").mapInArrow(counted, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
 
@@ -193,7 +201,7 @@ def disclosing_terms(docs: DataFrame, observed: DataFrame) -> DataFrame:
     pairs = staged(together.join(often, "entity"), "pairs")
     if pairs.isEmpty():
         return pairs.select("term")
-    counts = _term_counts(docs, pairs)
+    counts = _word_counts(docs)
     words = F.lit(float(seen.agg(F.sum("n_words")).first()[0]))
     information = F.log2(words / F.col("n_entity"))
     share = F.col("documents") / (F.col("documents") * F.col("n_term") / F.col("both") + DOUBT)
