@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from bankmart.functions.money import money_sum
+from bankmart.functions.money import MONEY, money_sum
 from bankmart.operators.quality import repair_openings
 
 MISSING_NAME = "-1"  # currency name given to accounts without a dictionary entry
@@ -87,3 +88,34 @@ def balance_turnover_mart(accounts: DataFrame, balances: DataFrame, dictionary:
     j = named.join(rep, "account_rk")
     return j.select("account_rk", "currency_name", "department_rk", "effective_date",
                     "account_in_sum", "account_out_sum")
+
+
+def average_balances(accounts: DataFrame, balances: DataFrame, year: int) -> DataFrame:
+    """Average and closing balances per month of a year, department and currency.
+
+    An account's balance stands until its next row; rows without a closing sum are passed over, and
+    before its first row the balance is 0. An account counts from the month of its first row on,
+    once in each group that lists it. The days' sum of a group is divided and rounded once.
+
+    Balances are weighted by the days they stand in a month, so no row per day is made.
+    """
+    first, last = F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31))
+    of_account = Window.partitionBy("account_rk").orderBy("effective_date")
+    standing = (balances.filter(F.col("account_out_sum").isNotNull() & (F.col("effective_date") <= last))
+                .select("account_rk", "effective_date", "account_out_sum").distinct()
+                .withColumn("until", F.coalesce(F.date_sub(F.lead("effective_date").over(of_account), 1), last))
+                .withColumn("since", F.greatest("effective_date", first)).filter("since <= until"))
+    monthly = standing.select("account_rk", "account_out_sum", "since", "until", F.explode(
+        F.sequence(F.trunc("since", "month").cast("date"), F.col("until"), F.expr("interval 1 month"))).alias("month"))
+    month_end = F.last_day("month")
+    days = F.datediff(F.least("until", month_end), F.greatest("since", "month")) + 1
+    per_account = monthly.groupBy("account_rk", "month").agg(
+        F.sum((F.col("account_out_sum") * days).cast(DecimalType(27, 8))).alias("day_sum"),
+        money_sum(F.when(F.col("until") >= month_end, F.col("account_out_sum"))).alias("closing"))
+    listed = accounts.select("account_rk", "department_rk", "currency_cd").distinct()
+    in_month = F.day(month_end).cast(DecimalType(2, 0))
+    return (per_account.join(listed, "account_rk").groupBy("month", "department_rk", "currency_cd")
+            .agg(F.count(F.lit(1)).alias("n_accounts"), F.sum("day_sum").cast(DecimalType(27, 8)).alias("day_sum"),
+                 money_sum("closing").alias("closing_balance"))
+            .select("month", "department_rk", "currency_cd", "n_accounts",
+                    F.round(F.col("day_sum") / in_month, 8).cast(MONEY).alias("average_balance"), "closing_balance"))

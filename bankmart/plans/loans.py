@@ -135,6 +135,11 @@ def balance_turnover_mart(spark: SparkSession, folder: str) -> DataFrame:
                                      read_source(spark, folder, "dict_currency"))
 
 
+def average_daily_balances(spark: SparkSession, folder: str, year: int = 2023) -> DataFrame:
+    """Average and closing balances of loan-side accounts per month, by department and currency."""
+    return ops.average_balances(read_source(spark, folder, "rd_account"), read_source(spark, folder, "account_balance"), year)
+
+
 def balance_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Balance rows whose opening differs from the previous row's closing."""
     return q.continuity_breaks(read_source(spark, folder, "account_balance"))

@@ -1,10 +1,16 @@
 """The payment-holiday portfolio at month ends."""
 
+import calendar
 import datetime as dt
+from collections import defaultdict
 from decimal import Decimal
 
-from bankmart.operators.loans import holiday_portfolio
+import pytest
+
+import brute_force as bf
+from bankmart.operators.loans import average_balances, holiday_portfolio
 from bankmart.operators.reports import adjust_first_rows
+from bankmart.plans.loans import average_daily_balances
 
 JAN, FEB = dt.date(2023, 1, 31), dt.date(2023, 2, 28)
 SCHEMA = ("deal_rk long, effective_from_date date, effective_to_date date, product_rk long, "
@@ -32,3 +38,37 @@ def test_first_rows_are_scaled_then_raised(spark):
     df = spark.createDataFrame([(1, Decimal(2)), (2, None), (3, Decimal(4))], "k int, x decimal(23,8)")
     got = adjust_first_rows(df, ["k"], ["k"], 2, {"x": "1.5"}, {"x": "1000"}).orderBy("k").collect()
     assert [r.x for r in got] == [Decimal(1003), None, Decimal(4)]
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_average_balances_equal_a_sum_over_days(spark, data_dir, name):
+    folder, sums, groups, expected = f"{data_dir}/{name}", defaultdict(dict), defaultdict(set), {}
+    for r in bf.table(folder, "account_balance"):
+        if r["account_out_sum"] is not None:
+            sums[r["account_rk"]][r["effective_date"]] = r["account_out_sum"]
+    for r in bf.table(folder, "rd_account"):
+        groups[r["department_rk"], r["currency_cd"]].add(r["account_rk"])
+    daily = {}
+    for account, dated in sums.items():
+        now = dated[max(before)] if (before := [d for d in dated if d < dt.date(2023, 1, 1)]) else None
+        for day in (dt.date(2023, 1, 1) + dt.timedelta(k) for k in range(365)):
+            daily[account, day] = now = dated.get(day, now)
+    for key, accounts in groups.items():
+        for month in range(1, 13):
+            days = [dt.date(2023, month, k + 1) for k in range(calendar.monthrange(2023, month)[1])]
+            known = [a for a in accounts if daily.get((a, days[-1])) is not None]
+            if known:
+                total = sum((daily[a, d] or Decimal(0) for a in known for d in days), Decimal(0))
+                expected[(days[0], *key)] = (len(known), bf.rnd(total / len(days)), sum(daily[a, days[-1]] for a in known))
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in average_daily_balances(spark, folder).collect()}
+    assert got == expected and expected
+
+
+def test_average_balances_carry_over_and_skip_missing_sums(spark):
+    day = dt.date
+    balances = spark.createDataFrame([(1, day(2022, 12, 1), Decimal(31)), (1, day(2023, 1, 31), Decimal(62)), (1, day(2023, 1, 31), Decimal(62)),
+                                      (1, day(2023, 2, 1), None), (2, day(2024, 1, 1), Decimal(5))],
+                                     "account_rk long, effective_date date, account_out_sum decimal(23,8)")
+    accounts = spark.createDataFrame([(1, None, "810"), (1, None, "810"), (2, 7, "810")], "account_rk long, department_rk long, currency_cd string")
+    got = {tuple(r) for r in average_balances(accounts, balances, 2023).filter("month < '2023-03-01'").collect()}
+    assert got == {(day(2023, 1, 1), None, "810", 1, Decimal(32), Decimal(62)), (day(2023, 2, 1), None, "810", 1, Decimal(62), Decimal(62))}
