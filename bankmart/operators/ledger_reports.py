@@ -1,5 +1,5 @@
-"""Reports on the ledger marts: correspondence of accounts, revaluation of foreign currency and
-balances on the wrong side."""
+"""Reports on the ledger marts: correspondence of accounts, the balance sheet, revaluation of foreign
+currency and balances on the wrong side."""
 
 from __future__ import annotations
 
@@ -41,6 +41,37 @@ def ledger_correspondence(postings: DataFrame, accounts: DataFrame, rates: DataF
     return sums.withColumn("difference_rub", (F.col("debet_amount_rub") - F.col("credit_amount_rub")).cast(MONEY))
 
 
+SHEET_COLUMNS = ("section_number", "ledger1_account", "ledger_account")
+SHEET_LEVELS = ("total", "section", "ledger1", "ledger")  # by how many of SHEET_COLUMNS they group
+
+
+def balance_sheet(balances: DataFrame, accounts: DataFrame, chart: DataFrame, month_ends: Sequence[dt.date]) -> DataFrame:
+    """Assets and liabilities in roubles at each month end along the chart of accounts, with subtotals.
+
+    ``balances`` are daily balances. An account takes its section from the chart's row that is valid
+    at the month end, its ledger account read as a whole number; without one, the section is NULL, a
+    group of its own. Active accounts are assets, passive ones liabilities, others neither.
+    """
+    at_end = point_in_time_lookup(balances.filter(F.col("on_date").isin(*month_ends)), accounts, "account_rk", "on_date",
+                                  ["account_number", "char_type"], carry=("balance_out_rub",))
+    named = at_end.withColumn("ledger_account", F.substring("account_number", 1, 5)).withColumn(
+        "number", F.col("ledger_account").try_cast("int"))
+    open_chart = chart.withColumn("end_date", F.coalesce("end_date", F.lit(dt.date(9999, 12, 30))))
+    sections = point_in_time_lookup(named.select("number", "on_date").distinct(),
+                                    open_chart.withColumnRenamed("ledger_account", "number"), "number", "on_date",
+                                    list(SHEET_COLUMNS[:2]), "start_date", "end_date")
+    placed = named.join(sections, ["number", "on_date"], "left").withColumnRenamed("on_date", "month_end")
+    columns = ["month_end", *SHEET_COLUMNS]
+    of_side = lambda side: money_sum(F.when(F.col("char_type") == side, F.col("balance_out_rub")))
+    # One bit per column that a row is summed over.
+    level = F.array(*map(F.lit, SHEET_LEVELS))[F.lit(3) - F.bit_count(F.grouping_id())]
+    return (placed.groupingSets([[F.col(c) for c in columns[:k]] for k in range(1, 5)], *columns)
+            .agg(level.alias("level"), F.count(F.lit(1)).alias("n_accounts"), of_side(ACTIVE).alias("assets_rub"),
+                 of_side(PASSIVE).alias("liabilities_rub"))
+            .select("month_end", "level", *SHEET_COLUMNS, "n_accounts", "assets_rub", "liabilities_rub",
+                    (F.col("assets_rub") - F.col("liabilities_rub")).cast(MONEY).alias("difference_rub")))
+
+
 def currency_revaluation(balances: DataFrame, accounts: DataFrame, rates: DataFrame,
                          month_ends: Sequence[dt.date]) -> DataFrame:
     """What foreign-currency balances are worth at the latest official rate of each month end,

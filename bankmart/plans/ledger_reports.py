@@ -18,6 +18,12 @@ def ledger_correspondence(spark: SparkSession, folder: str, start: str = RANGE_S
     return ops.ledger_correspondence(s.postings, s.accounts, s.rates, start, end)
 
 
+def balance_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Assets and liabilities at each month end along the chart of accounts, with subtotals."""
+    s = ledger_sources(spark, folder)
+    return ops.balance_sheet(balances_with_seed(s, RANGE_START, RANGE_END)[1], s.accounts, s.ledger, MONTH_ENDS)
+
+
 def currency_revaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Foreign-currency balances at each month end, revalued at the official rate."""
     s = ledger_sources(spark, folder)

@@ -41,6 +41,27 @@ def test_correspondence(spark, folder):
     assert got == {k: (n, d, c, d - c) for k, (n, d, c) in expected.items()}
 
 
+def test_balance_sheet(spark, folder, by_account):
+    versions, chart, expected = bf.versions(folder), defaultdict(list), defaultdict(lambda: [0, Decimal(0), Decimal(0)])
+    for r in bf.table(folder, "md_ledger_account_s"):
+        chart[r["ledger_account"]].append(r)
+    for account, days in by_account.items():
+        for day in (d for d in reports.MONTH_ENDS if d in days):
+            v = bf.valid_version(versions[account], day)
+            ledger = v["account_number"][:5]
+            valid = [r for r in chart[int(ledger) if ledger.isdigit() else None]
+                     if r["start_date"] <= day and (r["end_date"] is None or day <= r["end_date"])]
+            place = max(valid, key=lambda r: r["start_date"]) if valid else defaultdict(lambda: None)
+            group = (place["section_number"], place["ledger1_account"], ledger)
+            for k, level in enumerate(("total", "section", "ledger1", "ledger")):
+                row = expected[(day, level, *group[:k], *[None] * (3 - k))]
+                row[0] += 1
+                if v["char_type"] in (bf.ACTIVE, bf.PASSIVE):
+                    row[1 + (v["char_type"] == bf.PASSIVE)] += days[day][1]
+    got = [tuple(r) for r in reports.balance_sheet(spark, folder).collect()]
+    assert {r[:5]: r[5:] for r in got} == {k: (n, a, p, a - p) for k, (n, a, p) in expected.items()} and len(got) == len(expected)
+
+
 def test_revaluation(spark, folder, by_account):
     versions, rates, expected = bf.versions(folder), bf.rates(folder), {}
     for account, days in by_account.items():
