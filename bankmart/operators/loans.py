@@ -11,6 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from bankmart.functions.money import MONEY, money_sum
 from bankmart.operators.quality import repair_openings
+from bankmart.operators.temporal import valid_at
 
 MISSING_NAME = "-1"  # currency name given to accounts without a dictionary entry
 
@@ -119,3 +120,34 @@ def average_balances(accounts: DataFrame, balances: DataFrame, year: int) -> Dat
                  money_sum("closing").alias("closing_balance"))
             .select("month", "department_rk", "currency_cd", "n_accounts",
                     F.round(F.col("day_sum") / in_month, 8).cast(MONEY).alias("average_balance"), "closing_balance"))
+
+
+def current_versions(versions: DataFrame, key: str, day: dt.date, columns: Sequence[str]) -> DataFrame:
+    """``key`` and ``columns`` of the version valid on ``day``; of several, the one that started last."""
+    start = "effective_from_date"
+    return (valid_at(versions, day, start, "effective_to_date").groupBy(key)
+            .agg(F.max_by(F.struct(*columns), start).alias("version")).select(key, "version.*"))
+
+
+REGISTER_COLUMNS = ("deal_num", "deal_sum", "deal_start_date", "department_rk", "product_rk", "client_rk", "account_rk")
+
+
+def loan_register(deals: DataFrame, products: DataFrame, clients: DataFrame, balances: DataFrame,
+                  holidays: DataFrame, day: dt.date) -> DataFrame:
+    """Every deal valid on ``day`` with its product, client, latest account balance and whether a
+    payment holiday is running.
+
+    Versions hold one row per key and start date and have no open ends. Whatever is missing is
+    NULL and the deal stays. Each side is reduced to one row per key first, so none repeats a deal.
+    """
+    current = current_versions(deals, "deal_rk", day, [*REGISTER_COLUMNS, "effective_from_date"])
+    latest = (balances.filter(F.col("effective_date") <= F.lit(day)).groupBy("account_rk")
+              .agg(F.max("effective_date").alias("balance_date"), F.max_by("account_out_sum", "effective_date").alias("balance")))
+    end = F.coalesce("loan_holiday_fact_finish_date", "loan_holiday_finish_date")
+    running = (holidays.filter(F.lit(day).between(F.col("loan_holiday_start_date"), end))
+               .select("deal_rk", "effective_from_date", F.lit(True).alias("running")).distinct())
+    return (current.join(current_versions(products, "product_rk", day, ["product_name"]), "product_rk", "left")
+            .join(current_versions(clients, "client_rk", day, ["client_id", "black_list_flag"]), "client_rk", "left")
+            .join(latest, "account_rk", "left").join(running, ["deal_rk", "effective_from_date"], "left")
+            .select("deal_rk", *REGISTER_COLUMNS[:5], "product_name", "client_rk", "client_id", "black_list_flag", "account_rk",
+                    "balance_date", "balance", F.coalesce("running", F.lit(False)).alias("on_holiday")))

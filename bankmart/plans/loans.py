@@ -47,6 +47,15 @@ def loan_holiday_portfolio(spark: SparkSession, folder: str, year: int = 2023) -
     return ops.holiday_portfolio(loan_holiday_mart(spark, folder), month_ends)
 
 
+def loan_register(spark: SparkSession, folder: str, day: str = YEAR_END) -> DataFrame:
+    """Every deal current on a day with its product, client, account balance and holiday state."""
+    clients = q.dedup_latest_version(read_source(spark, folder, "client"), S.CLIENT.key, "effective_to_date")
+    return ops.loan_register(
+        reloaded(spark, folder, S.DEAL_INFO), reloaded(spark, folder, S.PRODUCT),
+        clients.withColumn("effective_to_date", F.coalesce("effective_to_date", F.lit(dt.date(9999, 12, 31)))),
+        read_source(spark, folder, "account_balance"), read_source(spark, folder, "loan_holiday"), dt.date.fromisoformat(day))
+
+
 def mart_missing_dates(mart: DataFrame, start: str = YEAR_START, end: str = YEAR_END
                        ) -> DataFrame:
     spine = date_spine(mart.sparkSession, start, end, "missing_date")
