@@ -14,6 +14,7 @@ from bankmart.operators import loans as ops
 from bankmart.operators import quality as q
 from bankmart.operators.cleaning import OPEN_END, dedup_keep_last, fill_missing
 from bankmart.operators.temporal import missing_dates
+from bankmart.plans.clients import clean_client_versions_in
 from bankmart.plans.loading import new_store, reload_into
 from bankmart.sources.extracts import drop_position, read_positioned, read_source
 from bankmart.sources.runlog import RunLog
@@ -227,6 +228,49 @@ def repair_balance_mart(spark: SparkSession, folder: str, root: str | None = Non
     return store.read(BALANCE_MART)
 
 
+# --- the nightly refresh of both sides ---------------------------------------------------------
+
+REFRESHED = {"deal_info": "effective_from_date", "product": "effective_from_date", "client": "effective_from_date",
+             "account_balance": "effective_date", MART: "effective_from_date", BALANCE_MART: "effective_date"}
+
+
+def refresh_control(store: TableStore, stage: str) -> DataFrame:
+    """One row per table of the loan side: its rows (of ``account_balance``, distinct ones), the dates
+    they cover, the days of 2023 without any and, for balances, the breaks in their chains."""
+    out = None
+    first, last = (F.lit(dt.date.fromisoformat(day)) for day in (YEAR_START, YEAR_END))
+    for name, day in REFRESHED.items():
+        rows, n_breaks = store.read(name), F.lit(None).cast("long")
+        if day == "effective_date":
+            n_breaks = F.lit(q.continuity_summary(rows).first()["n_breaks"])
+        if name == "account_balance":
+            rows = rows.distinct()
+        in_year = F.when(F.col(day).between(first, last), F.col(day))
+        row = rows.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(day).alias("n_dates"),
+                       (F.datediff(last, first) + 1 - F.count_distinct(in_year)).alias("n_missing_days")).select(
+            F.lit(stage).alias("stage"), F.lit(name).alias("table_name"), "n_rows", "n_dates", "n_missing_days",
+            n_breaks.alias("n_breaks"))
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def refresh_warehouse_in(store: TableStore, log: RunLog, folder: str) -> DataFrame:
+    """Reloads deals and products, cleans the stored clients, repairs the stored balances in place and
+    rebuilds both marts. Returns the control report of the time before and after, which is stored as
+    ``loan_refresh_control``.
+
+    A step that fails stops the refresh; the tables of later steps keep their rows.
+    """
+    spark, report = store.spark, "loan_refresh_control"
+    store.replace(report, refresh_control(store, "before"))
+    restore_loan_holiday_mart_in(store, log, folder)
+    clean_client_versions_in(store, log, store.read("client"))
+    repair_balance_mart_in(store, log, read_source(spark, folder, "rd_account"), read_source(spark, folder, "dict_currency"))
+    with log.run(report) as run:
+        run.rows = store.replace(report, store.read(report).unionByName(refresh_control(store, "after")))
+    return store.read(report)
+
+
 # --- reference SQL (DuckDB, tables as views under their names) ---------------------------------
 
 _CHAIN_SQL = """

@@ -91,13 +91,33 @@ def rerun_day_in(store: TableStore, log: RunLog, s: LedgerSources, day: str | dt
                  seed_day: str | dt.date = SEED_DAY) -> DataFrame:
     """Recomputes a past day whose postings have changed; returns the stored balance mart.
 
-    Only that day's turnovers are replaced. Each balance starts from the day before, so the
-    balances of all later stored days are replaced too.
+    Only that day's turnovers are replaced. Each balance starts from the day before, so a changed
+    turnover moves the account's balances on all later stored days. They are computed again for the
+    accounts whose turnover changed, and carried over as stored for all others.
     """
     declare_marts(store)
     last = store.read(BALANCE).agg(F.max("on_date")).first()[0]
+    if last is None or last < as_date(day):  # the day itself has no balances yet
+        write_turnover(store, log, s, day, day)
+        write_balances(store, log, s, day, day, seed_day)
+        return store.read(BALANCE)
+    before = f"{TURNOVER}_before"
+    store.replace(before, date_slice(store.read(TURNOVER), "on_date", day, day))  # the rerun overwrites the day's files
     write_turnover(store, log, s, day, day)
-    write_balances(store, log, s, day, max(last or as_date(day), as_date(day)), seed_day)
+    now, was = date_slice(store.read(TURNOVER), "on_date", day, day), store.read(before)
+    changed = now.exceptAll(was).union(was.exceptAll(now)).select("account_rk").distinct()
+    with log.run(BALANCE) as run:
+        stored = store.read(BALANCE)
+        later = date_slice(stored, "on_date", day, last)
+
+        def of_changed(df: DataFrame) -> DataFrame:
+            return df.join(changed, "account_rk", "left_semi")
+
+        daily = ops.account_balance(
+            of_changed(s.accounts), of_changed(date_slice(store.read(TURNOVER), "on_date", day, last)),
+            of_changed(date_slice(stored, "on_date", day_before(day))).select("account_rk", "balance_out", "balance_out_rub"),
+            day, last)
+        run.rows = store.replace_slices(BALANCE, later.join(changed, "account_rk", "left_anti").unionByName(daily), days_of(day, last))
     return store.read(BALANCE)
 
 

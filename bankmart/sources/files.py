@@ -51,6 +51,21 @@ class SharedFiles:
         finally:
             fs.setWriteChecksum(True)
 
+    def join(self, p: str, head: bytes, parts: str) -> None:
+        """Writes a file of ``head`` and then the data files of the folder ``parts``, in order."""
+        fs = self._fs(p)
+        fs.setWriteChecksum(False)
+        try:
+            out = fs.create(self._path(p), True)
+            out.write(bytearray(head))
+            for part in self.data_files(parts):
+                source = self._fs(part).open(self._path(part))
+                self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, self._conf, False)
+                source.close()
+            out.close()
+        finally:
+            fs.setWriteChecksum(True)
+
     def read(self, p: str, most: int = 2**31 - 1) -> bytes:
         """The first ``most`` bytes of a file."""
         source = self._fs(p).open(self._path(p))
