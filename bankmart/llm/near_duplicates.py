@@ -132,11 +132,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     Rows without a doc_id are kept only if no row of their group has one. An empty table gives an
     empty result.
     """
-    spark = docs.sparkSession
     found = staged(_features(docs, shingle_words), "shingles")
-    classes = staged(found.where("n > 0").groupBy("id").agg(
-        F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.min("n").alias("n"),
-        *(F.min(x).alias(x) for x in LISTS)), "classes")
+    # The smallest doc_id leads a class's id, so the smallest id of a component names it: no step has
+    # to gather a component's rows, however large it is.
+    classes = staged(found.where("n > 0").groupBy(F.col("id").alias("digest")).agg(
+        F.min("doc_id").alias("least"), F.min("text_key").alias("text_key"), F.min("n").alias("n"),
+        *(F.min(x).alias(x) for x in LISTS)).select(
+        F.struct(F.col("least").isNull().alias("unnamed"), F.coalesce("least", F.lit(0)).alias("doc_id"), "digest").alias("id"),
+        "text_key", "n", *LISTS), "classes")
 
     members = classes.select("id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -153,7 +156,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     def side(x: str) -> DataFrame:
         return classes.select(F.col("id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "sampled", "whole")))
 
-    links = spark.createDataFrame([], "a binary, b binary")
+    links = classes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     parts = classes.select("id", F.col("id").alias("part"))
     for turn in range(STAR_ROUNDS):
         mixed_buckets = _several_parts(members.join(parts, "id"))
@@ -167,11 +170,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         links = links.union(new)
         parts = _parts(classes, links)
 
-    # In each bucket, members outside its largest component meet all members of other components.
-    # A pair that shares several buckets counts in the one with the smallest key.
-    sizes = parts.groupBy("part").agg(F.count("*").alias("part_size"))
-    rest = _several_parts(members.join(parts, "id")).join(sizes, "part")
-    largest = rest.groupBy("bucket").agg(F.max_by("part", F.struct("part_size", "part")).alias("largest"))
+    # In each bucket, members outside the component with most members there meet all members of other
+    # components. A pair that shares several buckets counts in the one with the smallest key.
+    rest = _several_parts(members.join(parts, "id"))
+    largest = (rest.groupBy("bucket", "part").agg(F.count("*").alias("size"))
+               .groupBy("bucket").agg(F.max_by("part", F.struct("size", "part")).alias("largest")))
     rest = rest.join(classes.select("id", "n", *LISTS), "id").join(largest, "bucket")
     a, b = (rest.select("bucket", *(F.col(c).alias(f"{c}_{x}") for c in ("id", "part", "n", *LISTS, "largest")))
             for x in "ab")
@@ -182,9 +185,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     ).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
     links = links.union(staged(_confirmed(pairs, texts, shingle_words, percent), "links"))
 
-    parts = _parts(classes, links)
-    least = parts.join(classes.select("id", "doc_id"), "id").groupBy("part").agg(F.min("doc_id").alias("component_id"))
-    named = parts.join(least, "part").select("id", "component_id")
+    named = _parts(classes, links).select(
+        F.col("id.digest").alias("id"), F.when(~F.col("part.unnamed"), F.col("part.doc_id")).alias("component_id"))
     alone = F.col("n") == 0
     return found.join(named, "id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
