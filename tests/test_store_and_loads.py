@@ -10,6 +10,7 @@ from bankmart import schemas as S
 from bankmart.operators import quality as q
 from bankmart.plans import loading as ld
 from bankmart.plans import marts
+from bankmart.sources.files import SharedFiles
 from bankmart.sources.runlog import RunLog
 from bankmart.sources.store import ConstraintViolation, TableStore
 
@@ -115,3 +116,17 @@ def test_append_rejects_repeated_keys_also_from_a_new_store(spark, store_root):
             later.append("t", spark.createDataFrame(rows, "k long, a string"))
     later.append("t", spark.createDataFrame([(2, "b")], "k long, a string"))
     assert sorted(tuple(r) for r in later.read("t").collect()) == [(1, "a"), (2, "b")]
+
+
+def test_a_first_backfill_writes_its_rows_once(spark, store_root):
+    store = TableStore(spark, store_root)
+    store.declare(S.TableSpec("p", (("on_date", "date"), ("k", "long")), ("on_date", "k"), partition_by=("on_date",)))
+    days = [dt.date(2018, 1, d) for d in (1, 2, 3)]
+    rows = spark.createDataFrame([(days[0], 1), (days[1], 1)], "on_date date, k long")
+    assert store.replace_slices("p", rows, days) == 2
+    assert not SharedFiles(spark).exists(f"{store_root}/_staging")
+    with pytest.raises(ConstraintViolation, match="1 keys outside the requested slices"):
+        store.replace_slices("p", rows, days[:1])
+    with pytest.raises(ConstraintViolation, match="2 repeated keys"):
+        store.replace_slices("p", rows.union(rows), days)
+    assert sorted(map(tuple, store.read("p").collect())) == [(days[0], 1), (days[1], 1)]
