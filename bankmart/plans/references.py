@@ -20,22 +20,18 @@ REFERENCES = (
 )
 
 
-def _key(table: str, column: str) -> Column:
-    """The key as text, alike on both sides of a reference."""
+def _key(table: str, column: str) -> tuple[Column, Column | None]:
+    """The key in the type of the column it refers to and, where that can't hold every key, the text to
+    report. Numbers stay numbers: grouped and joined as text they take several times the memory."""
     if (table, column) == ("md_account_d", "account_number"):
         # The chart holds whole numbers, so 01020 refers to 1020.
-        return F.coalesce(_shown(table, column).try_cast("int").cast("string"), _shown(table, column))
+        text = F.left(F.col(column), F.lit(5))
+        return text.try_cast("int"), text
     if (table, column) == ("ft_balance_f", "account_rk"):
-        text = F.trim(F.col(column))
-        return F.coalesce(text.try_cast("long").cast("string"), F.nullif(text, F.lit("")))
-    return F.col(column).cast("string")
-
-
-def _shown(table: str, column: str) -> Column:
-    """The key as the referring table writes it."""
-    if (table, column) == ("md_account_d", "account_number"):
-        return F.left(F.col(column), F.lit(5))
-    return _key(table, column)
+        text = F.nullif(F.trim(F.col(column)), F.lit(""))
+        number = text.try_cast("long")
+        return number, F.coalesce(number.cast("string"), text)
+    return F.col(column), None
 
 
 def missing_references(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,10 +41,13 @@ def missing_references(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = None
     for table, column, target, target_column in REFERENCES:
-        used = (read_source(spark, folder, table).select(_key(table, column).alias("key"), _shown(table, column).alias("missing_key"))
-                .where("key is not null").groupBy("key", "missing_key").agg(F.count("*").alias("n_rows")))
-        known = read_source(spark, folder, target).select(_key(target, target_column).alias("key")).distinct()
+        key, text = _key(table, column)
+        columns = [key.alias("key")] if text is None else [key.alias("key"), text.alias("missing_key")]
+        used = read_source(spark, folder, table).select(*columns)
+        used = used.where(F.col(used.columns[-1]).isNotNull()).groupBy(*used.columns).agg(F.count("*").alias("n_rows"))
+        known = read_source(spark, folder, target).select(F.col(target_column).alias("key")).distinct()
         missing = used.join(known, "key", "left_anti").select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "missing_key", "n_rows")
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+            (F.col("key").cast("string") if text is None else F.col("missing_key")).alias("missing_key"), "n_rows")
         out = missing if out is None else out.union(missing)
     return out
