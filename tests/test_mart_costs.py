@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from bankmart import schemas as S
 from bankmart.functions.money import MONEY
+from bankmart.operators.ledger import ACTIVE, account_balance
 from bankmart.operators.quality import watched_keys
 from bankmart.sources.store import ConstraintViolation, TableStore
 
 DAY = dt.date(2018, 1, 1)
 NEXT = DAY + dt.timedelta(1)
+ROWS = "on_date date, account_rk long, balance_out decimal(23,8), balance_out_rub decimal(23,8)"
 
 
 def _plan(df) -> str:
@@ -36,6 +38,15 @@ def test_slices_of_an_existing_table_are_written_once(spark, tmp_path):
     assert {(r.on_date, r.account_rk, int(r.balance_out)) for r in store.read(name).collect()} == want
 
 
+def test_balances_are_summed_up_before_their_days_are_made(spark):
+    accounts = spark.createDataFrame([(DAY, dt.date(2050, 1, 1), 1, ACTIVE)], "data_actual_date date, data_actual_end_date date, account_rk long, char_type string")
+    turnover = spark.createDataFrame([], "on_date date, account_rk long, credit_amount decimal(23,8), credit_amount_rub decimal(23,8), debet_amount decimal(23,8), debet_amount_rub decimal(23,8)")
+    seed = spark.createDataFrame([(DAY, 1, None, None)], ROWS)
+    plan = _plan(account_balance(accounts, turnover, seed, DAY, NEXT))
+    assert "Generate explode(sequence" in plan
+    assert plan.index("Generate explode(sequence") < plan.index("Window [")
+
+
 def test_keys_sorted_by_account_and_day_are_not_sorted_again(spark):
     rows = spark.range(9).select((F.col("id") % 2).alias("account_rk"), F.date_add(F.lit(DAY), (F.col("id") % 3).cast("int")).alias("on_date"))
     plan = _plan(watched_keys(rows.repartition("account_rk").sortWithinPartitions("account_rk", "on_date"), ["on_date", "account_rk"], ["on_date"]))
